@@ -88,3 +88,74 @@ def build_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT)
 def daily_with_cumulative(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily increments of every panel series beside the cumulative values."""
     return P.daily_with_cumulative(build_panel(spark, data_dir, cfg), cfg)
+
+
+# --- analyses ------------------------------------------------------------
+
+from cumulus.operators.stats import correlation_matrix_wide as _wide  # noqa: E402
+from cumulus.plans import analysis as A  # noqa: E402
+from cumulus.config import PROFILE_COLUMNS  # noqa: E402
+
+
+def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scan_attributes(_tables(spark, data_dir).region_stats)
+
+
+def state_profile(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Total cases per state name over the whole span, joined with the state's attributes."""
+    return A.state_profile(daily_with_cumulative(spark, data_dir, cfg), _attributes(spark, data_dir), cfg)
+
+
+def state_totals_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """State totals keyed by (country, state), attributes joined on both."""
+    return A.state_totals_by_country(daily_with_cumulative(spark, data_dir, cfg), _attributes(spark, data_dir), cfg)
+
+
+def country_series(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Daily new counts per kept country, cleaned of known bad points."""
+    return A.country_series(daily_with_cumulative(spark, data_dir, cfg), cfg)
+
+
+def deaths_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Total deaths, cases and recoveries per country from its state totals."""
+    return A.deaths_by_country(daily_with_cumulative(spark, data_dir, cfg), cfg)
+
+
+def urban_rural_split(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Estimated urban and rural cases and deaths per country."""
+    return A.urban_rural_split(daily_with_cumulative(spark, data_dir, cfg), _attributes(spark, data_dir), cfg)
+
+
+def per_capita_rates(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Cases and deaths per 100,000 people and deaths per case, per state."""
+    return A.per_capita_rates(state_totals_by_country(spark, data_dir, cfg))
+
+
+def top_states_by_confirmed(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Ten states with the most confirmed cases in each kept country."""
+    return A.top_states_by_confirmed(state_totals_by_country(spark, data_dir, cfg))
+
+
+def correlation_cells(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Pearson correlation of every pair of state-profile columns, as heatmap cells."""
+    return A.profile_correlation(state_profile(spark, data_dir, cfg))
+
+
+def correlation_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Correlation cells of state totals and attributes within each kept country."""
+    return A.profile_correlation(state_totals_by_country(spark, data_dir, cfg), by=("country",))
+
+
+def adjacent_difference(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Differences between alphabetically adjacent states in every profile column."""
+    return A.adjacent_difference(state_profile(spark, data_dir, cfg))
+
+
+def difference_histogram(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Fifty equal-width bins per column of the adjacent differences."""
+    return A.profile_histogram(adjacent_difference(spark, data_dir, cfg), cfg)
+
+
+def value_histogram(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Fifty equal-width bins per state-profile column of the values themselves."""
+    return A.profile_histogram(state_profile(spark, data_dir, cfg), cfg)
