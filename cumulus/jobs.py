@@ -1,27 +1,53 @@
 """Ready-to-run jobs: each takes a session and the folder holding the feed tables.
 
 The folder holds ``report_files``, ``global_reports``, ``us_reports`` and
-``region_stats`` as Parquet. Every job returns a lazy DataFrame; jobs that
-also write outputs take an optional ``out_dir`` and otherwise write into a
-fresh folder under the session's shared work folder.
+``region_stats`` as Parquet. Every job returns a DataFrame; jobs that also
+write outputs take an optional ``out_dir`` and otherwise write into a fresh
+folder under the session's shared work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
-from cumulus.config import DEFAULT, PanelConfig
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cumulus.config import DEFAULT, PROFILE_COLUMNS, PanelConfig
+from cumulus.operators import increments as I
+from cumulus.operators import series as S
+from cumulus.operators.stats import correlation_matrix_wide as _wide
+from cumulus.plans import analysis as A
+from cumulus.plans import audits as U
 from cumulus.plans import panel as P
+from cumulus.session import fresh_dir
 from cumulus.sources import catalogue as C
 from cumulus.sources import reports as R
+from cumulus.sources import sinks
 from cumulus.sources.attributes import scan_attributes as _scan_attributes
 from cumulus.sources.tables import FeedTables
 
+DAILY_SCHEMA = (
+    "country string, state string, date date, confirmed bigint, deaths bigint, recovered bigint, "
+    "confirmed_cumulative bigint, deaths_cumulative bigint, recovered_cumulative bigint"
+)
+PANEL_SCHEMA = "country string, state string, date date, confirmed bigint, deaths bigint, recovered bigint"
+WIDE_SCHEMA = "pos int, name string, " + ", ".join(f"{c} double" for c in PROFILE_COLUMNS)
+KEYS = ("country", "state", "date")
+
 
 def _tables(spark: SparkSession, data_dir: str) -> FeedTables:
     return FeedTables.load(spark, data_dir)
 
 
+def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scan_attributes(_tables(spark, data_dir).region_stats)
+
+
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or fresh_dir(spark, name)
+
+
 # --- catalogue and scans -------------------------------------------------
 
 
@@ -35,6 +61,21 @@ def layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.layout_check(_tables(spark, data_dir).report_files)
 
 
+def layout_drift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each header width was in use in each feed."""
+    return U.layout_drift_summary(_tables(spark, data_dir).report_files)
+
+
+def missing_report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar days without a report file in each feed."""
+    return U.missing_report_dates(_tables(spark, data_dir).report_files)
+
+
+def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files that landed late, and how many later-dated files overtook them."""
+    return U.late_file_report(_tables(spark, data_dir).report_files)
+
+
 def scan_global_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed global-feed lines stamped with their report date, repeats within a file removed."""
     t = _tables(spark, data_dir)
@@ -49,7 +90,50 @@ def scan_us_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional attribute table with declared types, unchanged."""
-    return _scan_attributes(_tables(spark, data_dir).region_stats)
+    return _attributes(spark, data_dir)
+
+
+def count_token_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Invalid count tokens per file and column; the quarantined lines are written with file and reason."""
+    t = _tables(spark, data_dir)
+    lines = R.report_lines(t.report_files, t.global_reports, t.us_reports)
+    sinks.write_parquet(R.quarantined_lines(lines), _out(spark, out_dir, "quarantine"))
+    return R.count_token_validation(lines)
+
+
+def duplicate_row_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report file: lines read, valid, kept and dropped as repeats."""
+    return U.duplicate_row_stats(_tables(spark, data_dir))
+
+
+def alias_audit(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Raw country names, their canonical country, and where they occur."""
+    return U.alias_audit(scan_global_reports(spark, data_dir), cfg)
+
+
+def last_update_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mixed-format update texts of both feeds parsed into timestamps."""
+    return U.last_update_normalized(_tables(spark, data_dir))
+
+
+def stale_unit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per global report file, lines whose update time is unreadable or over a day old."""
+    return U.stale_unit_rows(_tables(spark, data_dir))
+
+
+def approx_units_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reporting units per global report file."""
+    return U.approx_units_per_day(_tables(spark, data_dir))
+
+
+def name_variants(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """State names spelled several ways that differ only by case or surrounding white space."""
+    return U.name_variants(_tables(spark, data_dir), cfg)
+
+
+def attribute_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attribute rows outside their ranges or inconsistent, one row per broken rule."""
+    return U.attribute_validation(_attributes(spark, data_dir))
 
 
 # --- consolidation -------------------------------------------------------
@@ -90,15 +174,118 @@ def daily_with_cumulative(spark: SparkSession, data_dir: str, cfg: PanelConfig =
     return P.daily_with_cumulative(build_panel(spark, data_dir, cfg), cfg)
 
 
-# --- analyses ------------------------------------------------------------
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US-feed state totals against the global feed's US rows for the same dates."""
+    t = _tables(spark, data_dir)
+    return U.feed_reconciliation(t, P.us_feed_states(t))
 
-from cumulus.operators.stats import correlation_matrix_wide as _wide  # noqa: E402
-from cumulus.plans import analysis as A  # noqa: E402
-from cumulus.config import PROFILE_COLUMNS  # noqa: E402
 
+def county_daily_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily increments of every county series of the global feed."""
+    return U.county_daily_increments(_tables(spark, data_dir))
+
+
+def county_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty counties with the most new cases in the last seven days of the global feed."""
+    return U.county_hotspots(county_daily_increments(spark, data_dir))
+
+
+# --- series views of the panel -------------------------------------------
+
+
+def first_observations(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """When each series began reporting, its opening totals, last date and row count."""
+    return I.first_observations(build_panel(spark, data_dir, cfg)).select(
+        "country", "state", "first_date", "last_date", "n_rows", "confirmed", "deaths", "recovered"
+    )
+
+
+def previous_snapshot(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Each panel row paired with the previous row of its series."""
+    return I.previous_snapshot(build_panel(spark, data_dir, cfg))
+
+
+def latest_status(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Current totals of every series as of its latest report."""
+    return I.latest_status(build_panel(spark, data_dir, cfg))
 
-def _attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scan_attributes(_tables(spark, data_dir).region_stats)
+
+def gap_filled_daily(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Every calendar day of each series, totals carried forward over gaps."""
+    return I.gap_filled_daily(build_panel(spark, data_dir, cfg), suffix=cfg.cumulative_suffix)
+
+
+def reporting_coverage(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """States reporting per country and date."""
+    return S.reporting_coverage(build_panel(spark, data_dir, cfg))
+
+
+def state_rank_history(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Daily rank of each state by cumulative confirmed within its country."""
+    return S.state_rank_history(build_panel(spark, data_dir, cfg))
+
+
+def doubling_time(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Days each series took to double its confirmed total, per row."""
+    return S.doubling_time(build_panel(spark, data_dir, cfg))
+
+
+def growth_rate_14d(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Exponential growth rate of each series over its last fourteen days."""
+    return S.growth_rate(build_panel(spark, data_dir, cfg), 14)
+
+
+def monotone_cumulative_repair(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Each series' confirmed totals repaired into the closest non-decreasing sequence."""
+    return S.monotone_repair(build_panel(spark, data_dir, cfg))
+
+
+def series_restart_jumps(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Where countries switch from national to state reporting, and the total counted twice."""
+    return S.restart_jumps(build_panel(spark, data_dir, cfg))
+
+
+def country_level_daily(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Daily increments of national totals, without switch-over double counting."""
+    return A.country_level_daily(build_panel(spark, data_dir, cfg), cfg)
+
+
+def negative_revisions(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Every day a series' cumulative count went down."""
+    return S.negative_revisions(daily_with_cumulative(spark, data_dir, cfg), suffix=cfg.cumulative_suffix)
+
+
+def revision_summary_by_state(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """How often and by how much each series revised its confirmed total downward."""
+    return S.revision_summary(daily_with_cumulative(spark, data_dir, cfg))
+
+
+def rolling_7day_average(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Seven-day trailing average of new cases and deaths per series."""
+    return S.rolling_average(daily_with_cumulative(spark, data_dir, cfg), 7)
+
+
+def weekly_state_totals(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Weekly increments per series, weeks starting Monday."""
+    return S.weekly_totals(daily_with_cumulative(spark, data_dir, cfg), ("country", "state"), with_days=True)
+
+
+def peak_day_per_state(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """The day of each series' largest daily increase in cases."""
+    return S.peak_day(daily_with_cumulative(spark, data_dir, cfg))
+
+
+def stale_series(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Runs of at least seven rows over which a series' confirmed total did not change."""
+    return S.stale_runs(daily_with_cumulative(spark, data_dir, cfg), 7, suffix=cfg.cumulative_suffix)
+
+
+def approx_increment_quantiles(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of daily new cases per country."""
+    return S.increment_quantiles(daily_with_cumulative(spark, data_dir, cfg))
+
+
+# --- analyses ------------------------------------------------------------
 
 
 def state_profile(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -116,6 +303,11 @@ def country_series(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAUL
     return A.country_series(daily_with_cumulative(spark, data_dir, cfg), cfg)
 
 
+def weekly_country_totals(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Weekly new counts per country from the cleaned country series."""
+    return S.weekly_totals(country_series(spark, data_dir, cfg), ("country",))
+
+
 def deaths_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Total deaths, cases and recoveries per country from its state totals."""
     return A.deaths_by_country(daily_with_cumulative(spark, data_dir, cfg), cfg)
@@ -136,11 +328,28 @@ def top_states_by_confirmed(spark: SparkSession, data_dir: str, cfg: PanelConfig
     return A.top_states_by_confirmed(state_totals_by_country(spark, data_dir, cfg))
 
 
+def attribute_coverage(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Reported states without attributes and attribute rows without reports."""
+    return U.attribute_coverage(state_totals_by_country(spark, data_dir, cfg), _attributes(spark, data_dir))
+
+
+def state_name_collisions(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """State names used in more than one country."""
+    return U.state_name_collisions(build_panel(spark, data_dir, cfg), _attributes(spark, data_dir))
+
+
 def correlation_cells(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Pearson correlation of every pair of state-profile columns, as heatmap cells."""
     return A.profile_correlation(state_profile(spark, data_dir, cfg))
 
 
+def correlation_matrix_wide(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """The correlation matrix as a labelled square table, written as one CSV file and read back."""
+    path = _out(spark, out_dir, "correlation_matrix")
+    sinks.write_single_csv(_wide(correlation_cells(spark, data_dir, cfg), PROFILE_COLUMNS).orderBy("pos"), path)
+    return sinks.read_csv_folder(spark, path, WIDE_SCHEMA)
+
+
 def correlation_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Correlation cells of state totals and attributes within each kept country."""
     return A.profile_correlation(state_totals_by_country(spark, data_dir, cfg), by=("country",))
@@ -159,3 +368,21 @@ def difference_histogram(spark: SparkSession, data_dir: str, cfg: PanelConfig =
 def value_histogram(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Fifty equal-width bins per state-profile column of the values themselves."""
     return A.profile_histogram(state_profile(spark, data_dir, cfg), cfg)
+
+
+# --- exports -------------------------------------------------------------
+
+
+def export_summary(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Write the daily table as a sorted CSV folder with header; return the rows read back."""
+    path = _out(spark, out_dir, "summary")
+    sinks.write_csv_folder(daily_with_cumulative(spark, data_dir, cfg), path, KEYS)
+    return sinks.read_csv_folder(spark, path, DAILY_SCHEMA)
+
+
+def write_partitioned_by_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Write the daily table as Parquet with one folder per country; return the rows read back."""
+    path = _out(spark, out_dir, "daily_by_country")
+    sinks.write_parquet(daily_with_cumulative(spark, data_dir, cfg), path, ["country"])
+    columns = [f.split()[0] for f in DAILY_SCHEMA.split(", ")]
+    return sinks.read_parquet(spark, path, DAILY_SCHEMA).select(*columns)

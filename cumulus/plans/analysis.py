@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cumulus.config import ALL_STATES, MEASURES, PROFILE_ATTRIBUTES, PROFILE_COLUMNS, PanelConfig
 from cumulus.operators.cleaning import drop_names, drop_points
+from cumulus.operators.increments import cumulative_to_daily
 from cumulus.operators.joins import join_small
 from cumulus.operators.ordering import ordered_lag
 from cumulus.operators.stats import correlation_cells, histogram
@@ -142,3 +143,10 @@ def adjacent_difference(profile: DataFrame) -> DataFrame:
 def profile_histogram(df: DataFrame, cfg: PanelConfig) -> DataFrame:
     """Equal-width histograms of the seven profile columns."""
     return histogram(df, PROFILE_COLUMNS, cfg.histogram_bins)
+
+
+def country_level_daily(panel: DataFrame, cfg: PanelConfig) -> DataFrame:
+    """Increments of national totals: states (``All`` included) summed per date before differencing."""
+    kept = drop_names(panel, "state", cfg.denied_states)
+    totals = kept.groupBy("country", "date").agg(*[F.sum(m).cast("bigint").alias(m) for m in MEASURES])
+    return cumulative_to_daily(totals, keys=("country",), suffix=cfg.cumulative_suffix)
