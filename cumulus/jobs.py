@@ -19,6 +19,8 @@ from cumulus.operators import series as S
 from cumulus.operators.stats import correlation_matrix_wide as _wide
 from cumulus.plans import analysis as A
 from cumulus.plans import audits as U
+from cumulus.plans import batch as B
+from cumulus.plans import merge as M
 from cumulus.plans import panel as P
 from cumulus.session import fresh_dir
 from cumulus.sources import catalogue as C
@@ -26,6 +28,7 @@ from cumulus.sources import reports as R
 from cumulus.sources import sinks
 from cumulus.sources.attributes import scan_attributes as _scan_attributes
 from cumulus.sources.tables import FeedTables
+from cumulus.streaming import refresh as RS
 
 DAILY_SCHEMA = (
     "country string, state string, date date, confirmed bigint, deaths bigint, recovered bigint, "
@@ -386,3 +389,41 @@ def write_partitioned_by_country(spark: SparkSession, data_dir: str, cfg: PanelC
     sinks.write_parquet(daily_with_cumulative(spark, data_dir, cfg), path, ["country"])
     columns = [f.split()[0] for f in DAILY_SCHEMA.split(", ")]
     return sinks.read_parquet(spark, path, DAILY_SCHEMA).select(*columns)
+
+
+# --- whole runs, merges and streams --------------------------------------
+
+
+def end_to_end(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """The whole batch for the kept countries; returns the daily table sorted by key."""
+    return B.run_batch(spark, _tables(spark, data_dir), cfg, _out(spark, out_dir, "batch"))
+
+
+MERGE_CUTOFF = dt.datetime(2020, 12, 1)
+
+
+def upsert_panel_merge(
+    spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None, cutoff: dt.datetime = MERGE_CUTOFF
+) -> DataFrame:
+    """Store the panel of files landed before ``cutoff``, merge the later files into it, return the result."""
+    t = _tables(spark, data_dir)
+    path = f"{_out(spark, out_dir, 'panel_store')}/panel"
+    landed_before = F.col("published_at") < F.lit(cutoff)
+    M.write_panel(spark, t, cfg, path, landed_before)
+    M.merge_files(spark, t, cfg, path, t.report_files.filter(~landed_before))
+    return M.read_panel(spark, path)
+
+
+def refresh_from_landing(
+    spark: SparkSession, data_dir: str, landing_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None,
+    files_per_batch: int = 200,
+) -> RS.RefreshStore:
+    """Fold every announcement in ``landing_dir`` into stored tables; returns where they are.
+
+    The line tables are read from ``data_dir``. Rerunning with the same
+    ``out_dir`` resumes from the stream's checkpoint.
+    """
+    where = RS.RefreshStore(_out(spark, out_dir, "refresh"))
+    query = RS.start_refresh(spark, landing_dir, _tables(spark, data_dir), cfg, where, files_per_batch)
+    query.awaitTermination()
+    return where
