@@ -21,3 +21,13 @@ def sum_by_keys(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = ME
     for k in keys:
         kept = kept.filter(F.col(k).isNotNull())
     return kept.groupBy(*keys).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in measures])
+
+
+def dedup_lines(df: DataFrame) -> DataFrame:
+    """Lines equal in every column count once.
+
+    Include the file (or report date) column in ``df`` so that repeats are
+    removed within a file only, and parse values first so that equal counts
+    written differently compare equal. Nulls compare equal.
+    """
+    return df.dropDuplicates()

@@ -121,3 +121,10 @@ CORRELATION_BY_COUNTRY_SQL = _with(_corr_cells("by_country", "country"))
 ADJACENT_DIFFERENCE_SQL = _with("SELECT * FROM adjacent")
 DIFFERENCE_HISTOGRAM_SQL = _with("SELECT 1").replace("\nSELECT 1", _histogram("adjacent"))
 VALUE_HISTOGRAM_SQL = _with("SELECT 1").replace("\nSELECT 1", _histogram("profile"))
+
+CORRELATION_MATRIX_WIDE_SQL = _with(
+    ", cells AS (\n" + _corr_cells("profile") + "\n)\n"
+    "SELECT CAST(list_position(['" + "', '".join(COLS) + "'], x) AS INT), x, "
+    + ", ".join(f"MAX(r) FILTER (WHERE y = '{c}')" for c in COLS)
+    + " FROM cells GROUP BY x"
+)
