@@ -127,16 +127,25 @@ def panel_key_check(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
     )
 
 
+SOURCES = ("global", "global_us_early", "us")
+
+
 def build_panel(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
     """One cumulative row per (country, state, date) of the kept countries.
 
     Raises, naming the key, when a key is supplied by more than one source.
+    The check compares the smallest and largest source code of each key
+    within the same hash aggregation that sums the counts.
     """
     rows = tagged_source_rows(tables, cfg, countries=cfg.countries)
-    agg = rows.groupBy(*KEYS).agg(*_sums(), F.min("source").alias("_first"), F.max("source").alias("_last"))
+    code = F.array_position(F.array(*[F.lit(s) for s in SOURCES]), F.col("source")).cast("tinyint")
+    coded = rows.withColumn("_code", code)
+    agg = coded.groupBy(*KEYS).agg(*_sums(), F.min("_code").alias("_first"), F.max("_code").alias("_last"))
+    names = F.array(*[F.lit(s) for s in SOURCES])
     clash = F.col("_first") != F.col("_last")
     message = F.concat(
-        F.lit("panel key supplied by sources "), F.col("_first"), F.lit(" and "), F.col("_last"), F.lit(": "),
+        F.lit("panel key supplied by sources "), F.element_at(names, F.col("_first").cast("int")), F.lit(" and "),
+        F.element_at(names, F.col("_last").cast("int")), F.lit(": "),
         F.col("country"), F.lit(" / "), F.col("state"), F.lit(" / "), F.col("date").cast("string"),
     )
     return agg.select(

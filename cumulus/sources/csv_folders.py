@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import report_date_from_path
+from cumulus.sources.catalogue import BOM, layout_of
 
 READ_OPTIONS = {
     "header": "true",
@@ -51,3 +52,100 @@ def write_dated_csv(df: DataFrame, folder: str, date_col: str = "date") -> None:
         .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(folder)
     )
+
+
+# Zero-based column positions of each landed field in each CSV layout of the feeds.
+# Global legacy files (6 or 8 fields): Province/State, Country/Region, Last Update,
+# Confirmed, Deaths, Recovered[, Latitude, Longitude].
+LEGACY_POSITIONS = {
+    "province_state": 0, "country_region": 1, "last_update": 2, "confirmed": 3, "deaths": 4, "recovered": 5,
+    "lat": 6, "long_": 7,
+}
+# Global modern files (12 or 14 fields): FIPS, Admin2, Province_State, Country_Region,
+# Last_Update, Lat, Long_, Confirmed, Deaths, Recovered, Active, Combined_Key[, Incident_Rate,
+# Case_Fatality_Ratio].
+MODERN_POSITIONS = {
+    "fips": 0, "admin2": 1, "province_state": 2, "country_region": 3, "last_update": 4, "lat": 5, "long_": 6,
+    "confirmed": 7, "deaths": 8, "recovered": 9, "active": 10, "combined_key": 11, "incident_rate": 12,
+    "case_fatality_ratio": 13,
+}
+# US files: Province_State, Country_Region, Last_Update, Lat, Long_, Confirmed, Deaths,
+# Recovered, Active, FIPS, Incident_Rate, Total_Test_Results, People_Hospitalized,
+# Case_Fatality_Ratio, UID, ISO3, Testing_Rate, Hospitalization_Rate.
+US_POSITIONS = {
+    "province_state": 0, "country_region": 1, "last_update": 2, "lat": 3, "long_": 4, "confirmed": 5,
+    "deaths": 6, "recovered": 7, "active": 8, "fips": 9, "incident_rate": 10, "total_test_results": 11,
+    "people_hospitalized": 12, "case_fatality_ratio": 13, "uid": 14, "iso3": 15, "testing_rate": 16,
+    "hospitalization_rate": 17,
+}
+# First header field of every layout, which tells a file's header line from its data lines.
+HEADER_FIRST_FIELDS = ("Province/State", "FIPS", "Province_State")
+
+LANDED_TYPES = {
+    "fips": "bigint", "lat": "double", "long_": "double", "incident_rate": "double", "case_fatality_ratio": "double",
+    "total_test_results": "bigint", "people_hospitalized": "bigint", "uid": "bigint", "testing_rate": "double",
+    "hospitalization_rate": "double",
+}
+GLOBAL_COLUMNS = (
+    "fips", "admin2", "province_state", "country_region", "last_update", "lat", "long_", "confirmed", "deaths",
+    "recovered", "active", "combined_key", "incident_rate", "case_fatality_ratio",
+)
+US_COLUMNS = tuple(US_POSITIONS)
+WIDEST = 40
+
+
+def read_report_folder(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of daily report CSV files of ``feed`` ('global' or 'us') in one scan.
+
+    Returns ``(catalogue, lines)`` shaped like the landed tables: the
+    catalogue has ``file_path, feed, header, published_at`` (the file's
+    modification time) and the lines carry the landed columns of the feed,
+    counts still as text. A file's header line is recognised by its first
+    field, so files of different layouts can share the folder; a file
+    without a recognisable header gets a null header, which ingest rejects
+    naming the file.
+    """
+    cells = [f"c{i}" for i in range(WIDEST)]
+    raw = (
+        spark.read.schema(", ".join(f"{c} string" for c in cells))
+        .options(**{**READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"})
+        .csv(folder)
+        .select(*cells, F.col("_metadata.file_path").alias("file_path"),
+                F.col("_metadata.file_modification_time").alias("_modified"))
+    )
+    first = F.regexp_replace(F.col("c0"), f"^{BOM}", "")
+    is_header = F.coalesce(first.isin(*HEADER_FIRST_FIELDS), F.lit(False))
+    files = raw.groupBy("file_path").agg(F.max("_modified").alias("_modified"))
+    headers = raw.filter(is_header).select("file_path", F.concat_ws(",", *cells).alias("header"))
+    catalogue = files.join(headers, "file_path", "left").select(
+        "file_path", F.lit(feed).alias("feed"), "header", F.col("_modified").cast("timestamp_ntz").alias("published_at")
+    )
+    width = F.size(F.split(F.regexp_replace(F.col("header"), f"^{BOM}", ""), ",", -1))
+    layouts = catalogue.select("file_path", layout_of(F.lit(feed), width).alias("_layout"))
+    # One row per file of the folder.
+    data = raw.filter(~is_header).join(F.broadcast(layouts), "file_path", "left")
+    if feed == "us":
+        tables = {"us": US_POSITIONS}
+        columns = US_COLUMNS
+    else:
+        tables = {"legacy": LEGACY_POSITIONS, "modern": MODERN_POSITIONS}
+        columns = GLOBAL_COLUMNS
+
+    def pick(name: str):
+        value = None
+        for layout, positions in tables.items():
+            if name in positions:
+                cond = F.col("_layout") == layout
+                cell = F.col(f"c{positions[name]}")
+                value = F.when(cond, cell) if value is None else value.when(cond, cell)
+        value = F.lit(None).cast("string") if value is None else value
+        return value.try_cast(LANDED_TYPES.get(name, "string")).alias(name)
+
+    lines = data.select("file_path", *[pick(c) for c in columns])
+    return catalogue, lines
+
+
+def read_attribute_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the regional attribute CSV (Country, State, Population, Urban %, Rural %, HDI, GDP) by position."""
+    schema = "country string, state string, population bigint, urban_pct double, rural_pct double, hdi double, gdp_ppp_bn double"
+    return spark.read.schema(schema).options(header="true", encoding="UTF-8").csv(path)
