@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.session import shared_dir
+
 
 def ordered_lag(
     df: DataFrame,
@@ -29,6 +31,10 @@ def ordered_lag(
     """
     spark = df.sparkSession
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    # The range partitioner samples its input before the real pass; a checkpoint
+    # keeps both passes from recomputing the plan that produced it.
+    df = df.checkpoint(eager=True)
     ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
     local = Window.partitionBy("_range").orderBy(*order)
     numbered = ranged.select(

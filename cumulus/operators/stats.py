@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cumulus.session import shared_dir
+
 
 def _pair_aggs(columns: Sequence[str]) -> list[Column]:
     aggs = []
@@ -75,7 +77,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 50) -> DataFram
     maximum falls in the last bin. Every bin is returned, empty ones with
     ``n = 0``; columns without values give no rows.
     """
-    values = long_values(df, columns)
+    shared_dir(df.sparkSession)
+    # Values feed both the per-column ranges and the binning; a checkpoint keeps the
+    # second pass from recomputing the plan that produced them.
+    values = long_values(df, columns).checkpoint(eager=True)
     ranges = values.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     equal = F.col("lo") == F.col("hi")
     ranges = ranges.select(

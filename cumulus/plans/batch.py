@@ -7,6 +7,8 @@ inputs and a failed later step never re-reads the feeds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.config import PROFILE_COLUMNS, PanelConfig
@@ -30,7 +32,7 @@ OUTPUTS = (
 )
 
 
-def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir: str) -> DataFrame:
+def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir: str, parallel: int = 4) -> DataFrame:
     """Run ingest, increments, analyses and exports into ``out_dir``; return the daily table.
 
     Writes under ``out_dir``: ``daily`` and ``attributes`` (Parquet, the copies
@@ -39,6 +41,9 @@ def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir
     ``difference_histogram`` and ``quarantine`` (Parquet) and
     ``correlation_matrix`` (one CSV file). Fails naming the file when a report
     file has an unknown layout or an undated name.
+
+    Outputs that do not depend on each other are written by concurrent Spark
+    jobs, submitted from ``parallel`` driver threads.
     """
     out = out_dir.rstrip("/")
 
@@ -46,16 +51,26 @@ def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir
         sinks.write_parquet(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    daily = persisted(daily_with_cumulative(build_panel(tables, cfg), cfg), "daily")
-    attributes = persisted(scan_attributes(tables.region_stats), "attributes")
-
-    sinks.write_csv_folder(daily, f"{out}/summary", KEYS)
-    profile = persisted(A.state_profile(daily, attributes, cfg), "state_profile")
-    sinks.write_parquet(A.country_series(daily, cfg), f"{out}/country_series")
-    wide = correlation_matrix_wide(A.profile_correlation(profile), PROFILE_COLUMNS)
-    sinks.write_single_csv(wide.orderBy("pos"), f"{out}/correlation_matrix")
-    adjacent = persisted(A.adjacent_difference(profile), "adjacent_difference")
-    sinks.write_parquet(A.profile_histogram(adjacent, cfg), f"{out}/difference_histogram")
-    lines = report_lines(tables.report_files, tables.global_reports, tables.us_reports)
-    sinks.write_parquet(quarantined_lines(lines), f"{out}/quarantine")
+    def quarantine() -> None:
+        lines = report_lines(tables.report_files, tables.global_reports, tables.us_reports)
+        sinks.write_parquet(quarantined_lines(lines), f"{out}/quarantine")
+
+    def profile_outputs(daily: DataFrame, attributes: DataFrame) -> None:
+        profile = persisted(A.state_profile(daily, attributes, cfg), "state_profile")
+        wide = correlation_matrix_wide(A.profile_correlation(profile), PROFILE_COLUMNS)
+        sinks.write_single_csv(wide.orderBy("pos"), f"{out}/correlation_matrix")
+        adjacent = persisted(A.adjacent_difference(profile), "adjacent_difference")
+        sinks.write_parquet(A.profile_histogram(adjacent, cfg), f"{out}/difference_histogram")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        pending = [pool.submit(quarantine)]
+        daily = persisted(daily_with_cumulative(build_panel(tables, cfg), cfg), "daily")
+        attributes = persisted(scan_attributes(tables.region_stats), "attributes")
+        pending += [
+            pool.submit(sinks.write_csv_folder, daily, f"{out}/summary", KEYS),
+            pool.submit(sinks.write_parquet, A.country_series(daily, cfg), f"{out}/country_series"),
+            pool.submit(profile_outputs, daily, attributes),
+        ]
+        for job in pending:
+            job.result()
     return daily.orderBy(*KEYS)
