@@ -1,14 +1,19 @@
-"""Keyed tables stored as Parquet partitioned by one column, updated in place by key.
+"""Keyed tables stored as Parquet, partitioned by month of a date column, updated in place by key.
 
-An upsert rewrites only the partitions its update rows fall in: every row of
-such a partition whose key is not updated is carried over, updated keys take
-their new rows, new keys are inserted. Applying the same update twice gives
-the same table, so a retried or replayed batch is harmless.
+The files of a table sit under one folder per calendar month of its date
+column (``<date>_month=YYYY-MM-01``). A month holds few enough rows to rewrite
+whole and is large enough that a table does not turn into a file per day.
+
+An upsert rewrites only the months its update rows fall in: every row of such
+a month whose key is not updated is carried over, updated keys take their new
+rows, new keys are inserted. Applying the same update twice gives the same
+table, so a retried or replayed batch is harmless.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,43 +22,81 @@ from pyspark.sql import functions as F
 from cumulus.session import shared_dir
 
 
+def month_column(date_col: str) -> str:
+    """Name of the partition column holding the month of ``date_col``."""
+    return f"{date_col}_month"
+
+
 def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The stored table, or None when nothing has been written at ``path`` yet."""
+    """The stored table, or None when nothing has been written at ``path`` yet.
+
+    Its month partition column comes after the columns of ``schema``.
+    """
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def write_store(df: DataFrame, path: str, partition_by: str) -> None:
-    """Create or replace the whole stored table."""
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+def on_dates(df: DataFrame, date_col: str, dates: Iterable[dt.date]) -> DataFrame:
+    """Rows of a stored table whose ``date_col`` is one of ``dates``, reading only their months."""
+    dates = sorted(set(dates))
+    months = sorted({d.replace(day=1) for d in dates})
+    return df.filter(F.col(month_column(date_col)).isin(months) & F.col(date_col).isin(dates))
+
+
+def _with_month(df: DataFrame, date_col: str) -> DataFrame:
+    return df.withColumn(month_column(date_col), F.trunc(F.col(date_col), "month"))
 
 
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], partition_by: str, schema: str) -> None:
+def clustered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Rows grouped by ``partition_by`` before a partitioned write.
+
+    Without this every task writes a file for every value it holds. The
+    rebalance hint shuffles by the column but lets adaptive execution split a
+    value with too many rows over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", partition_by)
+
+
+def write_store(df: DataFrame, path: str, date_col: str) -> None:
+    """Create or replace the whole stored table, few files per month."""
+    part = month_column(date_col)
+    clustered(_with_month(df, date_col), part).write.mode("overwrite").partitionBy(part).parquet(path)
+
+
+def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], date_col: str, schema: str) -> None:
     """Update or insert ``updates`` by ``keys`` into the table at ``path``.
 
-    The new content of the touched partitions is checkpointed to the shared
-    work folder before the write, which cuts its lineage from the files being
-    replaced; the write then overwrites only those partitions.
+    Only the months the updates fall in are read (their values are collected,
+    one per month, and pruned on) and rewritten. Their new content is
+    checkpointed to the shared work folder before the write, which cuts its
+    lineage from the files being replaced.
     """
     shared_dir(spark)
+    part = month_column(date_col)
     columns = [f.split()[0] for f in schema.split(",")]
-    updates = updates.select(*columns)
-    existing = read_store(spark, path, schema)
-    if existing is None:
-        content = updates
-    else:
-        touched = updates.select(partition_by).distinct()
-        carried = existing.join(touched, partition_by, "left_semi").join(updates.select(*keys), list(keys), "left_anti")
-        content = carried.select(*columns).unionByName(updates)
-    content = content.checkpoint(eager=True)
-    (
-        content.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(path)
-    )
+    updates = _with_month(updates.select(*columns), date_col).persist()
+    try:
+        touched = [r[0] for r in updates.select(part).distinct().collect()]
+        if not touched:
+            return
+        existing = read_store(spark, path, schema)
+        if existing is None:
+            content = updates
+        else:
+            carried = existing.filter(F.col(part).isin(touched)).join(updates.select(*keys), list(keys), "left_anti")
+            content = carried.select(*columns, part).unionByName(updates)
+        content = content.checkpoint(eager=True)
+        (
+            clustered(content, part)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(part)
+            .parquet(path)
+        )
+    finally:
+        updates.unpersist()
 
 
 def keys_in(df: DataFrame, keys: Sequence[str], values: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from cumulus.config import PanelConfig
 from cumulus.functions.dates import report_date_from_path
 from cumulus.operators.joins import join_small
 from cumulus.plans.analysis import country_series
-from cumulus.plans.merge import PANEL_SCHEMA, files_of_dates, with_files
+from cumulus.plans.merge import PANEL_SCHEMA, with_files
 from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative
 from cumulus.session import shared_dir
 from cumulus.sources import store
@@ -83,48 +83,52 @@ def _lines_of(tables: FeedTables, files: DataFrame) -> FeedTables:
 
 
 def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where: RefreshStore, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch of announced files into the stored tables."""
+    """Fold one micro-batch of announced files into the stored tables.
+
+    The batch's report dates, and the dates whose daily rows change, are
+    collected to the driver: there are at most a few per announced file, and
+    as literal lists they prune the date partitions of every stored table.
+    """
     shared_dir(spark)
     batch = batch.select(*columns(CATALOGUE_SCHEMA)).persist()
     try:
-        if batch.isEmpty():
+        found = [r[0] for r in batch.select(report_date_from_path(F.col("file_path"))).distinct().collect()]
+        if not found:
             return
+        dates = [d for d in found if d is not None]
         seen_path = where.path("seen_files")
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch_id").parquet(seen_path)
         seen = store.read_store(spark, seen_path, SEEN_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
 
-        dated = with_files(tables, files_of_dates(seen, batch))
-        scoped = _lines_of(dated, dated.report_files)
+        dated = seen.filter(report_date_from_path(F.col("file_path")).isin(dates))
+        scoped = _lines_of(with_files(tables, dated), dated)
 
         lines = report_lines(batch, scoped.global_reports, scoped.us_reports)
         quarantine = quarantined_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             where.path("quarantine")
         )
+        if not dates:
+            return
 
-        panel_updates = build_panel(scoped, cfg)
+        panel_updates = build_panel(scoped, cfg).persist()
         store.upsert(spark, where.path("panel"), panel_updates, KEYS, "date", PANEL_SCHEMA)
 
-        touched = panel_updates.select("date").distinct()
         series_keys = panel_updates.select("country", "state").distinct()
         panel = store.read_store(spark, where.path("panel"), PANEL_SCHEMA)
         affected = join_small(panel, series_keys, ["country", "state"], "left_semi")
-        daily = daily_with_cumulative(affected, cfg)
         prev_date = F.lag("date").over(Window.partitionBy("country", "state").orderBy("date"))
-        marked = daily.withColumn("_prev", prev_date)
-        touched_dates = touched.withColumnRenamed("date", "_t")
-        on_touched = join_small(marked, touched_dates, marked["date"] == touched_dates["_t"], "left_semi")
-        after_touched = join_small(marked, touched_dates, marked["_prev"] == touched_dates["_t"], "left_semi")
-        changed = on_touched.unionByName(after_touched).drop("_prev").distinct().persist()
+        marked = daily_with_cumulative(affected, cfg).withColumn("_prev", prev_date)
+        changed = marked.filter(F.col("date").isin(dates) | F.col("_prev").isin(dates)).drop("_prev").persist()
         store.upsert(spark, where.path("daily"), changed, KEYS, "date", DAILY_SCHEMA)
 
-        changed_dates = changed.select("date").distinct()
-        daily_all = store.read_store(spark, where.path("daily"), DAILY_SCHEMA)
-        groups = join_small(daily_all, changed_dates, "date", "left_semi")
+        changed_dates = [r[0] for r in changed.select("date").distinct().collect()]
+        groups = store.on_dates(store.read_store(spark, where.path("daily"), DAILY_SCHEMA), "date", changed_dates)
         store.upsert(spark, where.path("country_series"), country_series(groups, cfg), ("country", "date"), "date", SERIES_SCHEMA)
         changed.unpersist()
+        panel_updates.unpersist()
     finally:
         batch.unpersist()
 
@@ -165,6 +169,3 @@ def stored_daily(spark: SparkSession, where: RefreshStore) -> DataFrame:
 def stored_country_series(spark: SparkSession, where: RefreshStore) -> DataFrame:
     return store.read_store(spark, where.path("country_series"), SERIES_SCHEMA).select(*columns(SERIES_SCHEMA))
 
-
-def report_dates_of(files: DataFrame) -> DataFrame:
-    return files.select(report_date_from_path(F.col("file_path")).alias("date")).distinct()
