@@ -79,6 +79,11 @@ def late_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.late_file_report(_tables(spark, data_dir).report_files)
 
 
+def feed_landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month: files, median and worst landing delay in hours, and late files."""
+    return U.feed_landing_delay(_tables(spark, data_dir).report_files)
+
+
 def scan_global_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed global-feed lines stamped with their report date, repeats within a file removed."""
     t = _tables(spark, data_dir)
@@ -283,6 +288,16 @@ def stale_series(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT)
     return S.stale_runs(daily_with_cumulative(spark, data_dir, cfg), 7, suffix=cfg.cumulative_suffix)
 
 
+def active_cases(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Open cases (confirmed less deaths less recovered) per series and day, with the daily change."""
+    return S.active_cases(daily_with_cumulative(spark, data_dir, cfg), suffix=cfg.cumulative_suffix)
+
+
+def state_share_of_country(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Each state's share of its country's new cases per day."""
+    return S.state_share(daily_with_cumulative(spark, data_dir, cfg))
+
+
 def approx_increment_quantiles(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Approximate median, 90th and 99th percentile of daily new cases per country."""
     return S.increment_quantiles(daily_with_cumulative(spark, data_dir, cfg))

@@ -208,3 +208,34 @@ def increment_quantiles(daily: DataFrame, qs=(0.5, 0.9, 0.99), by: str = "countr
     )
     cells = F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col("_v")[i].alias("value")) for i, q in enumerate(qs)])
     return agg.select(by, "n", F.inline(cells)).select(by, "q", "n", F.col("value").cast("bigint"))
+
+
+def active_cases(daily: DataFrame, keys: Sequence[str] = SERIES, suffix: str = "_cumulative") -> DataFrame:
+    """Cases still open per series and day (confirmed less deaths less recovered), and their change.
+
+    The change is taken from the daily increments, so it needs no window and
+    the projection runs in the stage that produced ``daily``.
+    """
+    return daily.select(
+        *keys,
+        "date",
+        (F.col("confirmed" + suffix) - F.col("deaths" + suffix) - F.col("recovered" + suffix)).alias("active"),
+        (F.col("confirmed") - F.col("deaths") - F.col("recovered")).alias("active_change"),
+    )
+
+
+def state_share(daily: DataFrame, measure: str = "confirmed") -> DataFrame:
+    """Each state's part of its country's daily increment, over the states of the country.
+
+    National (``All``) series are left out. The share is null when the
+    country's total for the day is not positive. The window's groups hold one
+    row per state of a country and day, whatever the size of the table.
+    """
+    states = daily.filter(F.col("state") != ALL_STATES)
+    total = F.sum(measure).over(Window.partitionBy("country", "date"))
+    return states.select(
+        "country", "state", "date", F.col(measure), total.cast("bigint").alias(f"country_{measure}")
+    ).withColumn(
+        "share",
+        F.when(F.col(f"country_{measure}") > 0, F.col(measure) / F.col(f"country_{measure}")),
+    )

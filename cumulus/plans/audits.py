@@ -6,7 +6,7 @@ keep, repair or reject so that feed problems can be found and fixed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.config import ALL_STATES, MEASURES, PanelConfig
@@ -196,6 +196,12 @@ def layout_drift_summary(report_files: DataFrame) -> DataFrame:
     )
 
 
+def landing_delay_hours() -> Column:
+    """Hours from the end of a file's report day to its landing (negative when it landed early)."""
+    day_end = F.to_timestamp_ntz(F.date_add(F.col("report_date"), 1))
+    return (F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / 3.6e9
+
+
 def late_file_report(report_files: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Report files that landed more than a day after their report day ended, and how many
     later-dated files of the same feed had landed before them.
@@ -206,9 +212,7 @@ def late_file_report(report_files: DataFrame, late_after_hours: float = 24.0) ->
     bounded span, by an equi-join on (feed, report date).
     """
     dated = report_dates(report_files).filter(F.col("report_date").isNotNull())
-    day_end = F.to_timestamp_ntz(F.date_add(F.col("report_date"), 1))
-    late_hours = (F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / 3.6e9
-    files = dated.select("file_path", "feed", "report_date", "published_at", late_hours.alias("late_hours"))
+    files = dated.select("file_path", "feed", "report_date", "published_at", landing_delay_hours().alias("late_hours"))
     lead = dated.groupBy("feed").agg(
         F.max(F.datediff(F.col("report_date"), F.to_date(F.col("published_at")))).alias("_lead")
     )
@@ -263,3 +267,20 @@ def county_hotspots(county_daily: DataFrame, days: int = 7, k: int = 20) -> Data
     top = sums.orderBy(F.col("new_confirmed").desc(), "country", "state", "admin2").limit(k)
     w = Window.orderBy(F.col("new_confirmed").desc(), "country", "state", "admin2")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "country", "state", "admin2", "new_confirmed")
+
+
+def feed_landing_delay(report_files: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
+    """Punctuality of each feed per month of report date: files, median and worst landing delay
+    in hours after the report day ended, and files later than ``late_after_hours``.
+
+    The median is exact; a group holds the files of one feed and month, about
+    one per report day.
+    """
+    dated = report_dates(report_files).filter(F.col("report_date").isNotNull())
+    delay = landing_delay_hours()
+    return dated.groupBy("feed", F.trunc(F.col("report_date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.median(delay).alias("median_hours"),
+        F.max(delay).alias("worst_hours"),
+        F.count(F.when(delay > late_after_hours, 1)).alias("late_files"),
+    )

@@ -135,6 +135,18 @@ ROLLING_7DAY_AVERAGE_SQL = _with(
        WINDOW w AS (PARTITION BY country, state ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 )
 
+ACTIVE_CASES_SQL = _with(
+    """SELECT country, state, date, confirmed_cumulative - deaths_cumulative - recovered_cumulative,
+              confirmed - deaths - recovered
+       FROM daily"""
+)
+
+STATE_SHARE_OF_COUNTRY_SQL = _with(
+    """SELECT country, state, date, confirmed, t, CASE WHEN t > 0 THEN confirmed / t END
+       FROM (SELECT *, CAST(SUM(confirmed) OVER (PARTITION BY country, date) AS BIGINT) AS t
+             FROM daily WHERE state <> 'All')"""
+)
+
 WEEKLY_STATE_TOTALS_SQL = _with(
     """SELECT country, state, CAST(date_trunc('week', date) AS DATE), CAST(SUM(confirmed) AS BIGINT),
               CAST(SUM(deaths) AS BIGINT), CAST(SUM(recovered) AS BIGINT), CAST(COUNT(*) AS INT)
@@ -343,6 +355,15 @@ SELECT a.file_path, a.feed, a.date, a.published_at, a.late_hours,
        (SELECT COUNT(*) FROM dated b WHERE b.feed = a.feed AND b.date > a.date AND b.published_at < a.published_at)
 FROM dated a WHERE a.late_hours > 24"""
 
+FEED_LANDING_DELAY_SQL = f"""WITH {REPORT_FILES_CTE},
+dated AS (
+  SELECT feed, CAST(date_trunc('month', date) AS DATE) AS month,
+         epoch(published_at - CAST(date + 1 AS TIMESTAMP)) / 3600.0 AS h
+  FROM files WHERE date IS NOT NULL
+)
+SELECT feed, month, COUNT(*), quantile_cont(h, 0.5), MAX(h), COUNT(*) FILTER (WHERE h > 24)
+FROM dated GROUP BY 1, 2"""
+
 SCAN_ATTRIBUTES_SQL = "SELECT country, state, population, urban_pct, rural_pct, hdi, gdp_ppp_bn FROM region_stats"
 
 PANEL_KEY_CHECK_SQL = _with(

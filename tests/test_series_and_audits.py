@@ -39,6 +39,9 @@ CASES = [
     ("layout_drift_summary", S.LAYOUT_DRIFT_SUMMARY_SQL),
     ("missing_report_dates", S.MISSING_REPORT_DATES_SQL),
     ("late_file_report", S.LATE_FILE_REPORT_SQL),
+    ("feed_landing_delay", S.FEED_LANDING_DELAY_SQL),
+    ("active_cases", S.ACTIVE_CASES_SQL),
+    ("state_share_of_country", S.STATE_SHARE_OF_COUNTRY_SQL),
     ("scan_attributes", S.SCAN_ATTRIBUTES_SQL),
     ("panel_key_check", S.PANEL_KEY_CHECK_SQL),
 ]
