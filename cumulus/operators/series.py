@@ -6,6 +6,7 @@ the number of report days, so no group grows with the number of report lines.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Sequence
 
 import numpy as np
@@ -111,18 +112,41 @@ def state_rank_history(panel: DataFrame) -> DataFrame:
 def doubling_time(panel: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Days since the latest earlier row whose confirmed total was at most half of this row's.
 
-    Each row looks back over the earlier rows of its own series only, so the
-    work per series is bounded by its number of report days.
+    Totals can be revised down, so the earlier rows are not sorted by value.
+    Runs per series with ``applyInPandas`` (a series holds one row per report
+    day) in one ordered pass: a stack keeps the earlier rows no later row has
+    matched or undercut, their totals increasing, and each row finds its base
+    by binary search on the stack. That is O(n log n) per series and never
+    pairs a row with all rows before it. Totals pass through pandas as
+    float64, exact below 2**53.
     """
-    earlier = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    history = F.collect_list(F.struct(F.col("date").alias("d"), F.col("confirmed").alias("c"))).over(earlier)
-    with_history = panel.select(*keys, "date", "confirmed", history.alias("_h"))
-    half = F.filter(F.col("_h"), lambda h: h["c"] * 2 <= F.col("confirmed"))
-    base = F.when(F.col("confirmed") > 0, F.array_max(F.transform(half, lambda h: h["d"])))
-    return with_history.select(
-        *keys, "date", "confirmed", base.alias("base_date"),
-        F.datediff(F.col("date"), base).cast("int").alias("doubling_days"),
-    )
+
+    def base_dates(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date").reset_index(drop=True)
+        dates = pdf["date"].tolist()
+        totals = pdf["confirmed"].to_numpy(dtype=float)
+        bases: list = [None] * len(pdf)
+        stack_totals: list[float] = []
+        stack_dates: list = []
+        for i, c in enumerate(totals):
+            if np.isnan(c):
+                continue
+            if c > 0:
+                k = bisect.bisect_right(stack_totals, np.floor(c / 2))
+                if k:
+                    bases[i] = stack_dates[k - 1]
+            while stack_totals and stack_totals[-1] >= c:
+                stack_totals.pop()
+                stack_dates.pop()
+            stack_totals.append(c)
+            stack_dates.append(dates[i])
+        pdf["base_date"] = bases
+        pdf["confirmed"] = pd.array(pdf["confirmed"], dtype="Int64")
+        return pdf
+
+    schema = ", ".join([f"{k} string" for k in keys] + ["date date", "confirmed bigint", "base_date date"])
+    based = panel.select(*keys, "date", "confirmed").groupBy(*keys).applyInPandas(base_dates, schema)
+    return based.withColumn("doubling_days", F.datediff(F.col("date"), F.col("base_date")).cast("int"))
 
 
 def growth_rate(panel: DataFrame, days: int = 14, keys: Sequence[str] = SERIES) -> DataFrame:

@@ -15,6 +15,7 @@ from cumulus.functions.names import normalized_name
 from cumulus.operators.cleaning import drop_points
 from cumulus.operators.increments import cumulative_to_daily, gap_filled_daily
 from cumulus.operators.ordering import ordered_lag
+from cumulus.operators.series import doubling_time
 from cumulus.operators.stats import correlation_cells, histogram
 from cumulus.plans import analysis as A
 from cumulus.plans.panel import build_panel, panel_key_check
@@ -224,3 +225,28 @@ def test_gap_filled_daily_carries_totals(spark):
 def test_normalized_name(spark):
     row = spark.createDataFrame([("  Kéla\t",)], "s string").select(normalized_name(F.col("s"))).first()
     assert row[0] == "kéla"
+
+
+def test_doubling_time_matches_a_search_over_all_earlier_rows(spark):
+    rng = random.Random(7)
+    rows = []
+    start = dt.date(2020, 3, 1)
+    for series in range(6):
+        day = start
+        total = 0
+        for _ in range(rng.randint(1, 60)):
+            day += dt.timedelta(days=rng.choice([1, 1, 1, 2, 5]))
+            move = rng.choice([0, 0, 1, 3, 10, 40, -5, -30])
+            total = max(total + move, -3) if series != 5 else rng.choice([0, 4, 8, 2, 16])
+            value = None if rng.random() < 0.1 else total
+            rows.append(("Testland", f"S{series}", day, value))
+    panel = spark.createDataFrame(rows, "country string, state string, date date, confirmed bigint")
+
+    expected = set()
+    for country, state, day, c in rows:
+        earlier = [d for k, s, d, v in rows if (k, s) == (country, state) and d < day and v is not None
+                   and c is not None and c > 0 and 2 * v <= c]
+        base = max(earlier) if earlier else None
+        expected.add((country, state, day, c, base, (day - base).days if base else None))
+    got = {tuple(r) for r in doubling_time(panel).collect()}
+    assert got == expected
