@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import report_date_from_path
+from cumulus.operators.joins import BROADCAST_ROW_LIMIT
 from cumulus.sources.catalogue import BOM, layout_of
 
 READ_OPTIONS = {
@@ -122,8 +123,11 @@ def read_report_folder(spark: SparkSession, folder: str, feed: str) -> tuple[Dat
     )
     width = F.size(F.split(F.regexp_replace(F.col("header"), f"^{BOM}", ""), ",", -1))
     layouts = catalogue.select("file_path", layout_of(F.lit(feed), width).alias("_layout"))
-    # One row per file of the folder.
-    data = raw.filter(~is_header).join(F.broadcast(layouts), "file_path", "left")
+    # One row per file of the folder; the scan's file listing bounds its size
+    # without another pass over the data.
+    if len(raw.inputFiles()) <= BROADCAST_ROW_LIMIT:
+        layouts = F.broadcast(layouts)
+    data = raw.filter(~is_header).join(layouts, "file_path", "left")
     if feed == "us":
         tables = {"us": US_POSITIONS}
         columns = US_COLUMNS
