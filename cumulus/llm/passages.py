@@ -6,6 +6,10 @@ only the others are shuffled and grouped by their words. A sketch overestimates
 underestimates them: no repeated window is lost, and unique ones that share their cells are
 recognised when they are grouped.
 
+Neighbouring windows are counted together: a window counts under the smallest hash among the runs of
+half its length inside it. Wherever the same window occurs, it holds the same run at another place,
+so counting every such place once still overestimates windows, with a sixth of the entries.
+
 The groups return one row per distinct window, its first occurrence, to the document that holds it.
 A window that looked repeated and is no first occurrence is a later copy. Frequent passages
 therefore never meet in one task, and what is shuffled back doesn't grow with the number of copies.
@@ -26,29 +30,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
-from cumulus.llm.words import covered_words, run_hashes, word_hashes
+from cumulus.llm.words import covered_words, mix, run_hashes, word_hashes
 
 WINDOW = 20
 MOST_CELLS = 1 << 28
-CELLS_PER_ROW = 1024
+CELLS_PER_ROW = 512
 SLICE = 1 << 16
 FLUSH = 1 << 22
 
 
-def _cells(windows: np.ndarray, width: int) -> list[np.ndarray]:
-    """The cell of each window in either row of the sketch; the second row follows the first."""
-    low, high = windows & np.uint64(width - 1), (windows >> np.uint64(32)) & np.uint64(width - 1)
+def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of every ``width`` neighbours."""
+    size = 1
+    while 2 * size <= width:
+        values = pick(values[:-size], values[size:])
+        size *= 2
+    return pick(values[: len(values) - width + size], values[width - size :])
+
+
+def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes that windows count under, one per place; the hash of each window)."""
+    runs = run_hashes(words, window // 2)
+    inside = window - window // 2 + 1
+    if len(runs) < inside:
+        return runs[:0], runs[:0]
+    lowest = _sliding(np.minimum, runs, inside)
+    chosen = _sliding(np.maximum, np.pad(lowest, inside - 1), inside) == runs
+    return runs[chosen], lowest
+
+
+def _cells(anchors: np.ndarray, width: int) -> list[np.ndarray]:
+    """The cell of each hash in either row of the sketch; the second row follows the first."""
+    mixed = mix(anchors)  # the smallest of several hashes is no longer spread evenly
+    low, high = mixed & np.uint64(width - 1), (mixed >> np.uint64(32)) & np.uint64(width - 1)
     return [low, high + np.uint64(width)]
 
 
-def _partition_sketch(windows: np.ndarray, width: int) -> pa.RecordBatch:
-    """The cells hit by some windows, as one row per slice of the sketch.
+def _partition_sketch(anchors: np.ndarray, width: int) -> pa.RecordBatch:
+    """The cells hit by some hashes, as one row per slice of the sketch.
 
     Cells within a slice are sorted and stored as gaps of two bytes, all low bytes first: the high
     bytes are mostly zero and vanish when the shuffle compresses them.
     """
     slices, packed = [], []
-    for cells in _cells(windows, width):
+    for cells in _cells(anchors, width):
         cells.sort()
         number = cells >> np.uint64(16)
         bounds = np.flatnonzero(np.diff(number, prepend=number[:1] + np.uint64(1), append=number[-1:] + np.uint64(1)))
@@ -90,7 +115,7 @@ def _repeated_cells(rows: DataFrame, text: str, window: int) -> tuple[Broadcast,
         held, size = [], 0
         for batch in batches:
             for data in texts(batch, text):
-                held.append(run_hashes(word_hashes(data or b""), window))
+                held.append(_anchors(word_hashes(data or b""), window)[0])
                 size += len(held[-1])
                 if size >= FLUSH:
                     yield _partition_sketch(np.concatenate(held), width)
@@ -101,18 +126,19 @@ def _repeated_cells(rows: DataFrame, text: str, window: int) -> tuple[Broadcast,
     sketches = rows.select(text).mapInArrow(count, "slice int, cells binary")
     merged = sketches.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge, "slice int, cells binary")
     bits = np.zeros((2 * width // SLICE, SLICE // 8), np.uint8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():
         bits[row["slice"]] = np.frombuffer(row["cells"], np.uint8)
     return rows.sparkSession.sparkContext.broadcast(bits.ravel()), width
 
 
-def _maybe_repeated(windows: np.ndarray, bits: np.ndarray, width: int) -> np.ndarray:
-    """Positions of the windows whose estimated count is two or more."""
-    found = np.arange(len(windows))
-    for row in (0, 1):
-        cells = _cells(windows[found], width)[row]
-        found = found[(bits[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8)) & 128 > 0]
-    return found
+def _maybe_repeated(words: np.ndarray, window: int, bits: np.ndarray, width: int) -> np.ndarray:
+    """Starts of the windows whose estimated count is two or more."""
+    lowest = _anchors(words, window)[1]
+    changes = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1])[: len(lowest)])
+    repeated = np.ones(len(changes), bool)
+    for cells in _cells(lowest[changes], width):
+        repeated &= (bits[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8)) & 128 > 0
+    return np.flatnonzero(np.repeat(repeated, np.diff(changes, append=len(lowest))))
 
 
 def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -135,9 +161,9 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
                 batch, found = whole.slice(top, BATCH_ROWS), []
                 for at, data in enumerate(texts(batch, "text")):
                     words = word_hashes(data or b"")
-                    windows = run_hashes(words, window)
-                    starts = _maybe_repeated(windows, sketch.value, width)
+                    starts = _maybe_repeated(words, window, sketch.value, width)
                     if len(starts):
+                        windows = run_hashes(words, window)
                         sums = np.cumsum(words >> np.uint64(16))
                         check = sums[starts + window - 1] - sums[starts]
                         found.append((windows[starts].view(np.int64), check.astype(np.uint32).view(np.int32), np.full(len(starts), at), starts.astype(np.int32)))
@@ -154,8 +180,8 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     def strip(batch: pa.RecordBatch) -> Iterator[tuple]:
         for data, own in zip(texts(batch, "text"), batch.column("firsts"), strict=True):
             data = data or b""
-            windows = run_hashes(word_hashes(data), window)
-            later = np.setdiff1d(_maybe_repeated(windows, sketch.value, width), own.values.to_numpy() if own.is_valid else [])
+            seen = _maybe_repeated(word_hashes(data), window, sketch.value, width)
+            later = np.setdiff1d(seen, own.values.to_numpy() if own.is_valid else [])
             words = data.split()
             if not len(later):
                 yield len(words), 0, b" ".join(words).decode("utf-8", "replace")
