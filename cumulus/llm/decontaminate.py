@@ -78,20 +78,23 @@ class Passages:
             return []
         hits = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(total)
         passage = self.passage[hits]
-        diagonal = np.repeat(at, count) - self.position[hits]
-        often = np.bincount(passage, minlength=len(self.ids)) >= self.needed
-        passage, diagonal = passage[often[passage]], diagonal[often[passage]]
+        often = (np.bincount(passage, minlength=len(self.ids)) >= self.needed)[passage]
+        passage, position = passage[often], self.position[hits[often]]
+        diagonal = np.repeat(at, count)[often] - position
         if not len(passage):
             return []
         # Half bands of e + 1 diagonals; each band is a half and the next one, so bands overlap.
         half = diagonal // (self.edits[passage] + 1)
         lowest = int(half.min())
-        keys, shared = np.unique(passage * (1 << 40) + (half - lowest), return_counts=True)
+        bands = passage * (1 << 40) + (half - lowest)
+        keys, shared = np.unique(bands, return_counts=True)
         following = np.searchsorted(keys, keys + 1)
         joined = (following < len(keys)) & (keys[np.minimum(following, len(keys) - 1)] == keys + 1)
         both = shared + np.where(joined, shared[np.minimum(following, len(keys) - 1)], 0)
-        found = keys[both >= self.needed[keys >> 40]]
-        return [(int(k >> 40), int((k & ((1 << 40) - 1)) + lowest) * (int(self.edits[k >> 40]) + 1)) for k in found]
+        found = keys[both >= self.needed[keys >> 40]].tolist()
+        # A text may repeat a q-gram, but every q-gram of the passage counts once.
+        found = [k for k in found if len(np.unique(position[(bands == k) | (bands == k + 1)])) >= self.needed[k >> 40]]
+        return [(k >> 40, ((k & ((1 << 40) - 1)) + lowest) * (int(self.edits[k >> 40]) + 1)) for k in found]
 
 
 def align(passage: np.ndarray, region: np.ndarray, band: int) -> tuple[int, int]:
