@@ -14,16 +14,18 @@ a task returns only the links that join something new, never all its pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.arrow import texts, with_columns
 from cumulus.llm.components import components
+from cumulus.llm.sketch import repeated_hashes
 from cumulus.llm.words import mix, run_hashes, word_hashes
 from cumulus.session import shared_dir
 
@@ -142,7 +144,18 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     equal = ["n", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")]
     real = signed.filter("id is not null and n > 0")
     classes = real.groupBy(*equal).agg(F.min("id").alias("head"))
-    heads = real.join(classes.select(F.col("head").alias("id")), "id", "left_semi").select("id", "n", F.explode("signatures").alias("signature"))
+    # Most signatures occur once; a sketch finds them before anything is shuffled.
+    sketch = repeated_hashes(signed.select("signatures"), lambda batch: (s.values.to_numpy().view(np.uint64) for s in batch.column("signatures")))
+
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, owner = batch.column("signatures").flatten(), pc.list_parent_indices(batch.column("signatures"))
+            kept = pa.array(sketch.value.repeated(flat.to_numpy().view(np.uint64)))
+            rows = owner.filter(kept)
+            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("n").take(rows), flat.filter(kept)], ["id", "n", "signature"])
+
+    repeated = real.select("id", "n", "signatures").mapInArrow(shared, f"id {kind}, n bigint, signature bigint")
+    heads = repeated.join(classes.select(F.col("head").alias("id")), "id", "left_semi")
     meeting = heads.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last")
     members = heads.join(meeting, "signature").select("hub", "id", "n").distinct().checkpoint()
 

@@ -14,9 +14,6 @@ The groups return one row per distinct window, its first occurrence, to the docu
 A window that looked repeated and is no first occurrence is a later copy. Frequent passages
 therefore never meet in one task, and what is shuffled back doesn't grow with the number of copies.
 
-The sketch is a bit per cell and at most ``2 * MOST_CELLS`` bits, 64 MB, which bounds what is
-broadcast. On corpora with far more windows than cells it filters less and grouping does more of
-the work; results stay the same.
 """
 
 from __future__ import annotations
@@ -25,18 +22,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
-from cumulus.llm.words import covered_words, mix, run_hashes, word_hashes
+from cumulus.llm.sketch import Sketch, repeated_hashes
+from cumulus.llm.words import covered_words, run_hashes, word_hashes
 
 WINDOW = 20
-MOST_CELLS = 1 << 28
-CELLS_PER_ROW = 512
-SLICE = 1 << 16
-FLUSH = 1 << 22
 
 
 def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -59,86 +52,11 @@ def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[chosen], lowest
 
 
-def _cells(anchors: np.ndarray, width: int) -> list[np.ndarray]:
-    """The cell of each hash in either row of the sketch; the second row follows the first."""
-    mixed = mix(anchors)  # the smallest of several hashes is no longer spread evenly
-    low, high = mixed & np.uint64(width - 1), (mixed >> np.uint64(32)) & np.uint64(width - 1)
-    return [low, high + np.uint64(width)]
-
-
-def _partition_sketch(anchors: np.ndarray, width: int) -> pa.RecordBatch:
-    """The cells hit by some hashes, as one row per slice of the sketch.
-
-    Cells within a slice are sorted and stored as gaps of two bytes, all low bytes first: the high
-    bytes are mostly zero and vanish when the shuffle compresses them.
-    """
-    slices, packed = [], []
-    for cells in _cells(anchors, width):
-        cells.sort()
-        number = cells >> np.uint64(16)
-        bounds = np.flatnonzero(np.diff(number, prepend=number[:1] + np.uint64(1), append=number[-1:] + np.uint64(1)))
-        for lo, hi in zip(bounds[:-1], bounds[1:], strict=True):
-            gaps = np.diff((cells[lo:hi] & np.uint64(SLICE - 1)).astype(np.uint16), prepend=np.uint16(0))
-            slices.append(int(number[lo]))
-            packed.append(gaps.view(np.uint8).reshape(-1, 2).T.tobytes())
-    return pa.RecordBatch.from_arrays([pa.array(slices, pa.int32()), pa.array(packed, pa.binary())], ["slice", "cells"])
-
-
-def _merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up partition sketches that arrive sorted by slice; yield which cells were hit twice or more."""
-    current, counts = None, np.zeros(SLICE, np.uint8)
-
-    def bits() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int32()), pa.array([np.packbits(counts > 1).tobytes()], pa.binary())], ["slice", "cells"])
-
-    for batch in batches:
-        for number, packed in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            if number != current:
-                if current is not None:
-                    yield bits()
-                current = number
-                counts[:] = 0
-            gaps = np.ascontiguousarray(np.frombuffer(packed.as_py(), np.uint8).reshape(2, -1).T).view(np.uint16).ravel()
-            hits = np.bincount(np.cumsum(gaps, dtype=np.int64), minlength=SLICE)
-            counts = np.minimum(counts + hits, 2).astype(np.uint8)
-    if current is not None:
-        yield bits()
-
-
-def _repeated_cells(rows: DataFrame, text: str, window: int) -> tuple[Broadcast, int]:
-    """The merged sketch as a broadcast bit array, and the number of cells in either of its rows."""
-    width = SLICE
-    while width < min(MOST_CELLS, CELLS_PER_ROW * rows.count()):
-        width *= 2
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for data in texts(batch, text):
-                held.append(_anchors(word_hashes(data or b""), window)[0])
-                size += len(held[-1])
-                if size >= FLUSH:
-                    yield _partition_sketch(np.concatenate(held), width)
-                    held, size = [], 0
-        if size:
-            yield _partition_sketch(np.concatenate(held), width)
-
-    sketches = rows.select(text).mapInArrow(count, "slice int, cells binary")
-    merged = sketches.repartition("slice").sortWithinPartitions("slice").mapInArrow(_merge, "slice int, cells binary")
-    bits = np.zeros((2 * width // SLICE, SLICE // 8), np.uint8)
-    for row in merged.collect():
-        bits[row["slice"]] = np.frombuffer(row["cells"], np.uint8)
-    return rows.sparkSession.sparkContext.broadcast(bits.ravel()), width
-
-
-def _maybe_repeated(words: np.ndarray, window: int, bits: np.ndarray, width: int) -> np.ndarray:
+def _maybe_repeated(words: np.ndarray, window: int, sketch: Sketch) -> np.ndarray:
     """Starts of the windows whose estimated count is two or more."""
     lowest = _anchors(words, window)[1]
     changes = np.flatnonzero(np.append(True, lowest[1:] != lowest[:-1])[: len(lowest)])
-    repeated = np.ones(len(changes), bool)
-    for cells in _cells(lowest[changes], width):
-        repeated &= (bits[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8)) & 128 > 0
-    return np.flatnonzero(np.repeat(repeated, np.diff(changes, append=len(lowest))))
+    return np.flatnonzero(np.repeat(sketch.repeated(lowest[changes]), np.diff(changes, append=len(lowest))))
 
 
 def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
@@ -153,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     the window are kept whole. Other columns of ``docs`` are not read.
     """
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    sketch, width = _repeated_cells(rows, "text", window)
+    sketch = repeated_hashes(rows.select("text"), lambda batch: (_anchors(word_hashes(t or b""), window)[0] for t in texts(batch, "text")))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -161,7 +79,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
                 batch, found = whole.slice(top, BATCH_ROWS), []
                 for at, data in enumerate(texts(batch, "text")):
                     words = word_hashes(data or b"")
-                    starts = _maybe_repeated(words, window, sketch.value, width)
+                    starts = _maybe_repeated(words, window, sketch.value)
                     if len(starts):
                         windows = run_hashes(words, window)
                         sums = np.cumsum(words >> np.uint64(16))
@@ -180,7 +98,7 @@ def remove_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "t
     def strip(batch: pa.RecordBatch) -> Iterator[tuple]:
         for data, own in zip(texts(batch, "text"), batch.column("firsts"), strict=True):
             data = data or b""
-            seen = _maybe_repeated(word_hashes(data), window, sketch.value, width)
+            seen = _maybe_repeated(word_hashes(data), window, sketch.value)
             later = np.setdiff1d(seen, own.values.to_numpy() if own.is_valid else [])
             words = data.split()
             if not len(later):
