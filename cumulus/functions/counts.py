@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cumulus.config import MISSING_TOKENS
 
-WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?$"
+WHOLE_NUMBER = r"^-?[0-9]+(\.0*)?\z"
 INTEGER_PART = r"^(-?[0-9]+)"
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from cumulus.functions.names import file_name
 
 # A report file is named month-day-year, with optional zero padding of month and day.
-REPORT_NAME = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})\.csv$"
+REPORT_NAME = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})\.csv\z"
 
 # The update-text forms the feeds use: M/d/yyyy H:mm, M/d/yy H:mm, and ISO with T or a space.
-SLASH_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
-ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+SLASH_FORM = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+ISO_FORM = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def is_report_file(path: Column) -> Column:

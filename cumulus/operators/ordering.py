@@ -35,7 +35,9 @@ def ordered_lag(
     # The range partitioner samples its input before the real pass; a checkpoint
     # keeps both passes from recomputing the plan that produced it.
     df = df.checkpoint(eager=True)
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    # Every evaluation of a range shuffle samples its own limits. The range of each row is
+    # stored with it, so that offsets and rows are counted over the same ranges.
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("_range").orderBy(*order)
     numbered = ranged.select(
         "*",

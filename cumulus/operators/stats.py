@@ -4,62 +4,53 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.session import shared_dir
 
 
-def _pair_aggs(columns: Sequence[str]) -> list[Column]:
-    aggs = []
-    for i, x in enumerate(columns):
-        for y in columns[i:]:
-            xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
-            tag = f"{i}_{columns.index(y)}"
-            aggs += [
-                F.regr_count(yc, xc).alias(f"n_{tag}"),
-                F.regr_sxy(yc, xc).alias(f"sxy_{tag}"),
-                F.regr_sxx(yc, xc).alias(f"sxx_{tag}"),
-                F.regr_syy(yc, xc).alias(f"syy_{tag}"),
-            ]
-    return aggs
-
-
-def _pearson(n: Column, sxy: Column, sxx: Column, syy: Column, diagonal: bool) -> Column:
-    defined = (n >= 2) & (sxx > 0) & (syy > 0)
-    r = F.lit(1.0) if diagonal else F.greatest(F.lit(-1.0), F.least(F.lit(1.0), sxy / F.sqrt(sxx * syy)))
-    return F.when(defined, r).cast("double")
-
-
 def correlation_cells(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson correlation of every ordered pair of ``columns``, optionally within groups ``by``.
 
     One row per ``(by..., x, y)`` with ``n`` = rows where both are non-null
     and ``r`` over those rows; ``r`` is null when ``n < 2`` or either column is
-    constant there, never NaN. Only the upper triangle is aggregated, in one
-    pass with partial aggregation, and mirrored.
+    constant there, never NaN. A column is constant when its smallest value is
+    its largest: its variance, merged from partial sums, may differ from zero.
+
+    Rows are unpivoted to the pairs of the upper triangle and aggregated by
+    pair; the lower triangle mirrors them.
     """
     columns = list(columns)
-    agg = df.groupBy(*by).agg(*_pair_aggs(columns))
-    cells = []
+    pairs = []
     for i, x in enumerate(columns):
-        for j in range(i, len(columns)):
-            y = columns[j]
-            tag = f"{i}_{j}"
-            n = F.col(f"n_{tag}").cast("bigint")
-            r = _pearson(n, F.col(f"sxy_{tag}"), F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), i == j)
-            cells.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), n.alias("n"), r.alias("r")))
-            if i != j:
-                cells.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), n.alias("n"), r.alias("r")))
-    return agg.select(*by, F.inline(F.array(*cells)))
+        for y in columns[i:]:
+            a, b = F.col(x).cast("double"), F.col(y).cast("double")
+            both = a.isNotNull() & b.isNotNull()
+            pairs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), F.when(both, a).alias("a"), F.when(both, b).alias("b")))
+    stats = (
+        df.select(*by, F.inline(F.array(*pairs)))
+        .groupBy(*by, "x", "y")
+        .agg(
+            F.count("a").alias("n"),
+            ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("varies"),
+            F.try_divide(F.regr_sxy("a", "b"), F.sqrt(F.regr_sxx("a", "b") * F.regr_syy("a", "b"))).alias("r"),
+        )
+    )
+    r = F.when(F.col("x") == F.col("y"), F.lit(1.0)).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r")))
+    cells = stats.select(*by, "x", "y", "n", F.when(F.col("varies"), r).alias("r"))
+    mirrored = F.when(F.col("x") == F.col("y"), F.array(F.struct("x", "y"))).otherwise(
+        F.array(F.struct("x", "y"), F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
+    )
+    return cells.select(*by, F.inline(mirrored), "n", "r")
 
 
 def correlation_matrix_wide(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Correlation cells as a labelled square table: ``pos, name`` and one column per ``y``."""
     columns = list(columns)
-    wide = cells.groupBy("x").pivot("y", columns).agg(F.first("r"))
-    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("x")).cast("int")
-    return wide.select(position.alias("pos"), F.col("x").alias("name"), *[F.col(c).cast("double") for c in columns])
+    wide = cells.groupBy(F.col("x").alias("_row")).pivot("y", columns).agg(F.first("r"))
+    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("_row")).cast("int")
+    return wide.select(position.alias("pos"), F.col("_row").alias("name"), *[F.col(c).cast("double") for c in columns])
 
 
 def long_values(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -197,9 +197,14 @@ def layout_drift_summary(report_files: DataFrame) -> DataFrame:
 
 
 def landing_delay_hours() -> Column:
-    """Hours from the end of a file's report day to its landing (negative when it landed early)."""
-    day_end = F.to_timestamp_ntz(F.date_add(F.col("report_date"), 1))
-    return (F.unix_micros(F.col("published_at").cast("timestamp")) - F.unix_micros(day_end.cast("timestamp"))) / 3.6e9
+    """Hours from the end of a file's report day to its landing (negative when it landed early).
+
+    Taken from the calendar fields, so that clock changes of the session's time zone don't count.
+    """
+    landed = F.col("published_at")
+    days = F.datediff(landed, F.date_add(F.col("report_date"), 1))
+    seconds = F.hour(landed) * 3600 + F.minute(landed) * 60 + F.extract(F.lit("SECOND"), landed).cast("double")
+    return days * 24 + seconds / 3600
 
 
 def late_file_report(report_files: DataFrame, late_after_hours: float = 24.0) -> DataFrame:

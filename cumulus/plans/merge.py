@@ -17,6 +17,7 @@ from cumulus.functions.dates import report_date_from_path
 from cumulus.operators.joins import join_small
 from cumulus.plans.panel import KEYS, build_panel
 from cumulus.sources import store
+from cumulus.sources.catalogue import checked_report_files
 from cumulus.sources.tables import FeedTables
 
 PANEL_SCHEMA = "country string, state string, date date, confirmed bigint, deaths bigint, recovered bigint"
@@ -28,8 +29,11 @@ def with_files(tables: FeedTables, files: DataFrame) -> FeedTables:
 
 
 def files_of_dates(report_files: DataFrame, files: DataFrame) -> DataFrame:
-    """All catalogued files that carry one of the report dates of ``files``."""
-    dates = files.select(report_date_from_path(F.col("file_path")).alias("_d")).filter(F.col("_d").isNotNull()).distinct()
+    """All catalogued files that carry one of the report dates of ``files``.
+
+    Fails, naming the file, when a report file among ``files`` has no date or an unknown layout.
+    """
+    dates = checked_report_files(files).select(F.col("report_date").alias("_d")).distinct()
     dated = report_files.withColumn("_d", report_date_from_path(F.col("file_path")))
     return join_small(dated, dates, "_d", "left_semi").drop("_d")
 

@@ -32,7 +32,7 @@ def read_dated_csv(spark: SparkSession, folder: str, schema: str, date_col: str
 
     Raises, naming the file, when a ``.csv`` name carries no date.
     """
-    raw = spark.read.schema(schema).options(**READ_OPTIONS).csv(folder)
+    raw = spark.read.schema(schema).options(**READ_OPTIONS, multiLine="true").csv(folder)
     name = F.col("_metadata.file_name")
     date = report_date_from_path(name)
     checked = F.when(date.isNull(), F.raise_error(F.concat(F.lit("report file name carries no M-D-YYYY date: "), name))).otherwise(date)
@@ -50,7 +50,7 @@ def write_dated_csv(df: DataFrame, folder: str, date_col: str = "date") -> None:
         .repartition(date_col)
         .write.mode("overwrite")
         .partitionBy(date_col)
-        .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", escape='"')
         .csv(folder)
     )
 

@@ -104,12 +104,11 @@ def scan_us_reports(report_files: DataFrame, us_reports: DataFrame) -> DataFrame
 
 
 def report_lines(report_files: DataFrame, global_reports: DataFrame, us_reports: DataFrame) -> DataFrame:
-    """Lines of report files of both feeds, before any check: ``feed, file_path`` and the raw line fields."""
+    """Lines of report files of both feeds, before any check: ``feed, file_path`` and every landed field."""
     files = report_files.filter(is_report_file(F.col("file_path"))).select("file_path", "feed")
-    keep = ("file_path", "province_state", "country_region", "last_update") + MEASURES
-    glob = join_small(global_reports.select(*keep), files.filter(F.col("feed") == "global"), "file_path")
-    us = join_small(us_reports.select(*keep), files.filter(F.col("feed") == "us"), "file_path")
-    return glob.unionByName(us)
+    glob = join_small(global_reports, files.filter(F.col("feed") == "global"), "file_path")
+    us = join_small(us_reports, files.filter(F.col("feed") == "us"), "file_path")
+    return glob.unionByName(us, allowMissingColumns=True)
 
 
 def invalid_count_tokens(lines: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ from cumulus.plans.merge import PANEL_SCHEMA, with_files
 from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative
 from cumulus.session import shared_dir
 from cumulus.sources import store
+from cumulus.sources.catalogue import checked_report_files
 from cumulus.sources.reports import quarantined_lines, report_lines
 from cumulus.sources.tables import FeedTables
 
@@ -87,15 +88,16 @@ def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where:
 
     The batch's report dates, and the dates whose daily rows change, are
     collected to the driver: there are at most a few per announced file, and
-    as literal lists they prune the date partitions of every stored table.
+    as literal lists they prune the date partitions of every stored table. A
+    report file without a date or with an unknown layout stops the stream with
+    an error that names it.
     """
     shared_dir(spark)
     batch = batch.select(*columns(CATALOGUE_SCHEMA)).persist()
     try:
-        found = [r[0] for r in batch.select(report_date_from_path(F.col("file_path"))).distinct().collect()]
-        if not found:
+        dates = [r[0] for r in checked_report_files(batch).select("report_date").distinct().collect()]
+        if not dates:
             return
-        dates = [d for d in found if d is not None]
         seen_path = where.path("seen_files")
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -110,8 +112,6 @@ def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where:
         quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             where.path("quarantine")
         )
-        if not dates:
-            return
 
         panel_updates = build_panel(scoped, cfg).persist()
         store.upsert(spark, where.path("panel"), panel_updates, KEYS, "date", PANEL_SCHEMA)
