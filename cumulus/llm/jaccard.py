@@ -3,9 +3,12 @@
 Two sets with a Jaccard similarity of at least ``percent`` differ in few elements. When the range of
 shingle hashes is cut into more parts than that, a linked pair has equal contents in some part, so
 it shares the hash of that part. Sets are banded by size and the number of parts follows the band;
-a set also signs for the next band where partners of that size exist. Parts may be empty: there are
-``SPARE`` more parts than differences need, so a pair that agrees on empty parts only must agree on
-more than ``SPARE`` of them, and sets with that many sign every such choice of empty parts.
+a set also signs for the next band where partners of that size exist.
+
+An empty part says little, so there are some parts to spare: a linked pair agrees on more parts than
+that. If it agrees on empty ones only, both sets have more empty parts than there are to spare, and
+so many in common that the first ones of either set, all but the spare number, must meet. Only these
+are signed, and few sets have them.
 
 Equal sets are joined first and continue as one. Sets that share a signature meet under the smallest
 id among them. Such a group is cut into blocks of bounded size, every pair of blocks is one task, and
@@ -15,21 +18,19 @@ a task returns only the links that join something new, never all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.arrow import texts, with_columns
+from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
 from cumulus.llm.components import components
 from cumulus.llm.sketch import repeated_hashes
 from cumulus.llm.words import mix, run_hashes, word_hashes
 from cumulus.session import shared_dir
 
-SPARE = 2
+SPARE_SHARE = 5
 BAND_GROWTH = 1.25
 BLOCK_SHINGLES = 200_000
 
@@ -55,26 +56,17 @@ def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarra
         differences = 2 * largest * (100 - percent) // (100 + percent)
         if not size or not differences:
             continue  # only equal sets are linked, and those are joined without signatures
-        parts = differences + 1 + SPARE
+        spare = differences // SPARE_SHARE + 2
+        parts = differences + 1 + spare
         part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         full, starts = np.unique(part, return_index=True)
-        sums = np.add.reduceat(mix(hashes), starts)
-        found.append(mix(sums ^ mix(full + np.uint64(band << 32))))
-        empty = np.setdiff1d(np.arange(parts), full)
-        if len(empty) > SPARE:
-            chosen = np.array(list(combinations(empty.tolist(), SPARE + 1)), np.uint64)
-            found.append(_row_hashes(chosen, band))
+        name = np.uint64(band << 32)
+        found.append(mix(np.add.reduceat(mix(hashes), starts) ^ mix(full + name)))
+        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), full)
+        found.append(mix(mix(empty[: max(0, len(empty) - spare)] + name) + np.uint64(1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _row_hashes(rows: np.ndarray, seed: int) -> np.ndarray:
-    """One hash per row of small numbers."""
-    out = np.full(len(rows), seed, np.uint64)
-    for column in rows.T:
-        out = mix(out * np.uint64(31) + column + np.uint64(1))
-    return out
-
-
 def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets``: pairs of positions, smaller first.
 
@@ -132,29 +124,37 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
-    def sign(batch: pa.RecordBatch) -> Iterator[tuple]:
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple]:
         for data in texts(batch, "text"):
             found = shingle_set(data, shingle)
             digest = [int(mix(found ^ np.uint64(seed)).sum(dtype=np.uint64)) for seed in (1, 2)]
-            yield len(found), np.array(digest, np.uint64).view(np.int64), signatures(found, percent, edges).view(np.int64)
+            yield len(found), np.array(digest, np.uint64).view(np.int64)
 
-    columns = [("n", pa.int64()), ("digest", pa.list_(pa.int64())), ("signatures", pa.list_(pa.int64()))]
-    signed = rows.mapInArrow(with_columns(["id"], columns, sign), f"id {kind}, n bigint, digest array<bigint>, signatures array<bigint>").checkpoint()
+    columns = [("n", pa.int64()), ("digest", pa.list_(pa.int64()))]
+    sized = rows.mapInArrow(with_columns(["id"], columns, measure), f"id {kind}, n bigint, digest array<bigint>").checkpoint()
 
     equal = ["n", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")]
-    real = signed.filter("id is not null and n > 0")
+    real = sized.filter("id is not null and n > 0")
     classes = real.groupBy(*equal).agg(F.min("id").alias("head"))
-    # Most signatures occur once; a sketch finds them before anything is shuffled.
-    sketch = repeated_hashes(signed.select("signatures"), lambda batch: (s.values.to_numpy().view(np.uint64) for s in batch.column("signatures")))
+    # Most signatures occur once. A sketch finds these, so that they are neither kept nor shuffled.
+    def signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
+        for data in texts(batch, "text"):
+            found = shingle_set(data, shingle)
+            yield signatures(found, percent, edges), len(found)
 
-    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, owner = batch.column("signatures").flatten(), pc.list_parent_indices(batch.column("signatures"))
-            kept = pa.array(sketch.value.repeated(flat.to_numpy().view(np.uint64)))
-            rows = owner.filter(kept)
-            yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("n").take(rows), flat.filter(kept)], ["id", "n", "signature"])
+    sketch = repeated_hashes(rows.select("text"), lambda batch: (hashes for hashes, _ in signed(batch)))
 
-    repeated = real.select("id", "n", "signatures").mapInArrow(shared, f"id {kind}, n bigint, signature bigint")
+    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for top in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(top, BATCH_ROWS)
+                kept = [(hashes[sketch.value.repeated(hashes)], n) for hashes, n in signed(batch)]
+                each = [len(hashes) for hashes, _ in kept]
+                ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(kept)), each)))
+                sizes = pa.array(np.repeat([n for _, n in kept], each).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(np.concatenate([h for h, _ in kept]).view(np.int64))], ["id", "n", "signature"])
+
+    repeated = rows.filter("id is not null").mapInArrow(shared, f"id {kind}, n bigint, signature bigint")
     heads = repeated.join(classes.select(F.col("head").alias("id")), "id", "left_semi")
     meeting = heads.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last")
     members = heads.join(meeting, "signature").select("hub", "id", "n").distinct().checkpoint()
@@ -175,7 +175,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     groups = components(links)
     grouped = classes.join(groups, classes["head"] == groups["a"], "left").select("n", "d0", "d1", F.coalesce("b", "head").alias("component"))
     return (
-        signed.select("id", *equal)
+        sized.select("id", *equal)
         .join(grouped, ["n", "d0", "d1"], "left")
         .select(F.col("id").alias(id), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
     )
