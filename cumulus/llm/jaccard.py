@@ -38,7 +38,15 @@ BLOCK_SHINGLES = 200_000
 def shingle_set(data: bytes | None, shingle: int) -> np.ndarray:
     """Sorted hashes of the distinct runs of ``shingle`` words, A-Z lower-cased; a shorter text is one run."""
     words = word_hashes((data or b"").lower())
-    return np.unique(run_hashes(words, min(shingle, len(words)))) if len(words) else words
+    if not len(words):
+        return words
+    runs = np.sort(run_hashes(words, min(shingle, len(words))))
+    return runs[_firsts(runs)]
+
+
+def _firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted, non-empty array starts."""
+    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
 
 
 def _band_edges(percent: int) -> np.ndarray:
@@ -50,7 +58,7 @@ def _band_edges(percent: int) -> np.ndarray:
 def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
     """The part signatures of a set in each band where a partner with ``percent`` similarity can be."""
     size = len(hashes)
-    found = []
+    found, mixed = [], mix(hashes)
     for band in {int(np.searchsorted(edges, n, "right")) for n in (size, size * 100 // percent)}:
         largest = int(edges[band]) - 1
         differences = 2 * largest * (100 - percent) // (100 + percent)
@@ -59,11 +67,14 @@ def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarra
         spare = differences // SPARE_SHARE + 2
         parts = differences + 1 + spare
         part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        full, starts = np.unique(part, return_index=True)
-        name = np.uint64(band << 32)
-        found.append(mix(np.add.reduceat(mix(hashes), starts) ^ mix(full + name)))
-        empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), full)
-        found.append(mix(mix(empty[: max(0, len(empty) - spare)] + name) + np.uint64(1)))
+        starts = _firsts(part)
+        full, name = part[starts], np.uint64(band << 32)
+        found.append(mix(np.add.reduceat(mixed, starts) ^ mix(full + name)))
+        signed = parts - len(full) - spare
+        if signed > 0:
+            empty = np.ones(parts, bool)
+            empty[full] = False
+            found.append(mix(mix(np.flatnonzero(empty)[:signed].astype(np.uint64) + name) + np.uint64(1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
