@@ -148,29 +148,27 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     real = sized.filter("id is not null and n > 0")
     classes = real.groupBy(*equal).agg(F.min("id").alias("head"))
     # Most signatures occur once. A sketch finds these, so that they are neither kept nor shuffled.
-    def signed(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, int]]:
-        for data in texts(batch, "text"):
-            found = shingle_set(data, shingle)
-            yield signatures(found, percent, edges), len(found)
+    def signed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (signatures(shingle_set(data, shingle), percent, edges) for data in texts(batch, "text"))
 
-    sketch = repeated_hashes(rows.select("text"), lambda batch: (hashes for hashes, _ in signed(batch)))
+    sketch = repeated_hashes(rows.select("text"), signed)
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for top in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(top, BATCH_ROWS)
-                kept = [(hashes[sketch.value.repeated(hashes)], n) for hashes, n in signed(batch)]
-                each = [len(hashes) for hashes, _ in kept]
-                ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(kept)), each)))
-                sizes = pa.array(np.repeat([n for _, n in kept], each).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(np.concatenate([h for h, _ in kept]).view(np.int64))], ["id", "n", "signature"])
+                kept = [hashes[sketch.value.repeated(hashes)] for hashes in signed(batch)]
+                ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(kept)), [len(hashes) for hashes in kept])))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(kept).view(np.int64))], ["id", "signature"])
 
-    repeated = rows.filter("id is not null").mapInArrow(shared, f"id {kind}, n bigint, signature bigint")
+    # Both uses of the heads below read the same columns, so that Spark signs and shuffles only once.
+    repeated = rows.filter("id is not null").mapInArrow(shared, f"id {kind}, signature bigint")
     heads = repeated.join(classes.select(F.col("head").alias("id")), "id", "left_semi")
     meeting = heads.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last")
-    members = heads.join(meeting, "signature").select("hub", "id", "n").distinct().checkpoint()
+    members = heads.join(meeting, "signature").select("hub", "id").distinct().checkpoint()
 
-    blocks = members.groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    sizes = classes.groupBy(F.col("head").alias("id")).agg(F.sum("n").alias("n"))
+    blocks = members.join(sizes, "id").groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
     placed = members.join(blocks, "hub").select("hub", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     tasks = placed.select("hub", "id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
