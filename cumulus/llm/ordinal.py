@@ -5,8 +5,9 @@ and ordered thresholds cut the scores into grades: the chance of a grade of at m
 logistic function of threshold ``k`` minus the score. All grades share the weights, so a few labels
 of one grade still profit from those of the others.
 
-Features are the words of a text and, so that shouting, markup and repetition show in any language,
-how common each shape of word is in it and how many of its words differ.
+Features are the words of a text, their first letters, which inflected forms of a word share, and, so
+that shouting, markup and repetition show in any language, how common each shape of word is in it and
+how many of its words differ.
 """
 
 from __future__ import annotations
@@ -26,15 +27,17 @@ BUCKETS = 1 << 18
 STEPS = 150
 RATE = 0.05
 PENALTY = 1e-5
-LEAST_TEXTS = 10
+LEAST_DEPENDENCE = 30.0
+STEM = 4
 _KIND = np.zeros(256, np.uint64)  # 1 capital, 2 other letter, 3 digit, 0 any other character
 _KIND[65:91], _KIND[97:123], _KIND[128:], _KIND[48:58] = 1, 2, 2, 3
 
 
 def features(data: bytes | None) -> np.ndarray:
-    """The distinct hash buckets of a text's words, word shapes and share of different words."""
+    """The distinct hash buckets of a text's words, their stems, word shapes and share of different words."""
     data = data or b""
-    words = np.unique(word_hashes(data.lower(), letters=True))
+    lower = data.lower()
+    words = np.unique(np.concatenate([word_hashes(lower, letters=True), mix(word_hashes(lower, letters=True, stem=STEM))]))
     starts, ends = word_spans(data)
     if not len(starts):
         return np.zeros(0, np.int32)
@@ -62,15 +65,20 @@ class OrdinalModel:
     def fit(cls, found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         """Maximum likelihood with a small penalty on weights, by Adam steps over the whole sample.
 
-        Features of fewer than ``LEAST_TEXTS`` texts say more about these texts than about grades.
+        Only features that depend on the grade beyond chance take part (a chi-square test against
+        ``LEAST_DEPENDENCE``). The many others would together drown out the few that tell grades apart.
         """
-        common = np.bincount(np.concatenate([*found, np.zeros(0, np.int32)]), minlength=BUCKETS) >= LEAST_TEXTS
-        found = [f[common[f]] for f in found]
         n_grades = int(grades.max()) + 1 if len(grades) else 1
+        lengths = np.array([len(f) for f in found], np.int64)
+        flat = np.concatenate([*found, np.zeros(0, np.int32)])
+        seen = np.bincount(np.repeat(grades, lengths) * BUCKETS + flat, minlength=n_grades * BUCKETS).reshape(n_grades, BUCKETS)
+        expected = seen.sum(0) * (np.bincount(grades, minlength=n_grades) / max(len(grades), 1))[:, None]
+        telling = ((seen - expected) ** 2 / np.maximum(expected, 1e-9)).sum(0) >= LEAST_DEPENDENCE
+        found = [f[telling[f]] for f in found]
         shares = np.cumsum(np.bincount(grades, minlength=n_grades) + 1.0)
         thresholds = np.log(shares[:-1] / (shares[-1] - shares[:-1]))
         weights = np.zeros(BUCKETS)
-        lengths = np.array([len(f) for f in found])
+        lengths = np.array([len(f) for f in found], np.int64)
         flat = np.concatenate([*found, np.zeros(0, np.int32)])
         owner = np.repeat(np.arange(len(found)), lengths)
         state = np.zeros((2, BUCKETS + n_grades - 1))

@@ -45,11 +45,13 @@ def word_spans(data: bytes, letters: bool = False) -> tuple[np.ndarray, np.ndarr
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: bytes, letters: bool = False) -> np.ndarray:
-    """One hash per word, in text order."""
+def word_hashes(data: bytes, letters: bool = False, stem: int | None = None) -> np.ndarray:
+    """One hash per word, in text order; with ``stem``, of its first ``stem`` bytes only."""
     starts, ends = word_spans(data, letters)
     if not len(starts):
         return np.zeros(0, np.uint64)
+    if stem is not None:
+        ends = np.minimum(ends, starts + stem)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(np.frombuffer(data, np.uint8) * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])

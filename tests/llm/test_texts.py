@@ -165,3 +165,14 @@ def test_rows_without_or_with_the_same_id(spark):
     assert removed == [(-1, 0), (5, 40), (5, 40), (9, 40)]
     groups = sorted((r.doc_id or -1, r.component_id or -1) for r in jaccard.near_duplicate_groups(rows).collect())
     assert groups == [(-1, -1), (5, 5), (5, 5), (9, 5)]
+
+
+def test_grades_know_inflected_forms_of_a_telling_word():
+    rng = np.random.default_rng(3)
+    plain = [" ".join(f"w{x}" for x in rng.integers(0, 60, 80)) for _ in range(400)]
+    # Made-up insults: one stem with endings that the fitted texts and the judged one don't share.
+    texts = [f"{t} grobl{chr(97 + i % 20)}{chr(97 + i // 20 % 20)}" if i % 4 == 0 else t for i, t in enumerate(plain)]
+    grades = np.array([0 if i % 4 == 0 else 1 for i in range(400)])
+    model = ordinal.OrdinalModel.fit([ordinal.features(t.encode()) for t in texts], grades)
+    assert model.tails(ordinal.features(f"{plain[1]} groblzzz".encode()))[-1] < 0.5
+    assert model.tails(ordinal.features(plain[1].encode()))[-1] > 0.5
