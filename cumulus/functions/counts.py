@@ -29,3 +29,9 @@ def parse_count(token: Column, missing: tuple[str, ...] = MISSING_TOKENS) -> tup
     value = F.when(is_missing, F.lit(None).cast("bigint")).when(well_formed, digits)
     valid = is_missing | well_formed
     return value, valid
+
+
+def repaired_token(token: Column) -> Column:
+    """A count text without slips of writing: spaces around it and commas between groups of three digits."""
+    bare = F.regexp_replace(token, r"^ +| +\z", "")
+    return F.when(bare.rlike(r"^-?[0-9]{1,3}(,[0-9]{3})+(\.0*)?\z"), F.regexp_replace(bare, ",", "")).otherwise(bare)

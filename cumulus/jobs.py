@@ -20,8 +20,11 @@ from cumulus.operators.stats import correlation_matrix_wide as _wide
 from cumulus.plans import analysis as A
 from cumulus.plans import audits as U
 from cumulus.plans import batch as B
+from cumulus.plans import counties as N
 from cumulus.plans import merge as M
+from cumulus.plans import outlook as O
 from cumulus.plans import panel as P
+from cumulus.plans import replay as Q
 from cumulus.session import fresh_dir
 from cumulus.sources import catalogue as C
 from cumulus.sources import reports as R
@@ -198,6 +201,21 @@ def county_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.county_hotspots(county_daily_increments(spark, data_dir))
 
 
+def county_state_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US county sums against the state-level rows of the same file, from raw report lines."""
+    return N.county_state_gap(FeedTables.from_lines(spark, data_dir))
+
+
+def regional_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New cases of the last week in and within 100 km of each county."""
+    return N.regional_hotspots(_tables(spark, data_dir))
+
+
+def us_test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly share of new tests that were positive, per US state."""
+    return O.weekly_positivity(_tables(spark, data_dir))
+
+
 # --- series views of the panel -------------------------------------------
 
 
@@ -388,6 +406,16 @@ def value_histogram(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAU
     return A.profile_histogram(state_profile(spark, data_dir, cfg), cfg)
 
 
+def attribute_effects(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """How population, urban share and development together explain state totals."""
+    return O.attribute_effects(state_profile(spark, data_dir, cfg))
+
+
+def case_forecast(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Expected new cases per state for the next two weeks, with a trial on the last two."""
+    return O.case_forecast(daily_with_cumulative(spark, data_dir, cfg), cfg)
+
+
 # --- exports -------------------------------------------------------------
 
 
@@ -414,6 +442,28 @@ def end_to_end(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, o
     return B.run_batch(spark, _tables(spark, data_dir), cfg, _out(spark, out_dir, "batch"))
 
 
+def daily_from_csv_folders(
+    spark: SparkSession, global_folder: str, us_folder: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None
+) -> DataFrame:
+    """The daily table straight from two folders of daily report CSV files.
+
+    The folders are read once and stored in ``out_dir`` as the tables that every other job takes.
+    Lines with unreadable counts are written, whole, to ``quarantine`` there.
+    """
+    out = _out(spark, out_dir, "landed")
+    t = FeedTables.from_folders(spark, global_folder, us_folder).stored(out)
+    sinks.write_parquet(R.quarantined_lines(R.report_lines(t.report_files, t.global_reports, t.us_reports)), f"{out}/quarantine")
+    return daily_with_cumulative(spark, out, cfg)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Store the panel of raw report lines, put repairable quarantined lines back, return the changed rows."""
+    root = _out(spark, out_dir, "replay")
+    t = FeedTables.from_lines(spark, data_dir).stored(f"{root}/lines")
+    Q.write_stores(t, cfg, root)
+    return Q.replay_quarantine(spark, t, cfg, root)
+
+
 MERGE_CUTOFF = dt.datetime(2020, 12, 1)
 
 

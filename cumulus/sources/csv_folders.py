@@ -8,12 +8,13 @@ taken from each row's source file name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.functions.dates import report_date_from_path
-from cumulus.operators.joins import BROADCAST_ROW_LIMIT
-from cumulus.sources.catalogue import BOM, layout_of
+from cumulus.functions.dates import is_report_file, report_date_from_path
+from cumulus.operators.joins import join_small
+from cumulus.session import shared_dir
+from cumulus.sources.catalogue import BOM, header_width, layout_of
 
 READ_OPTIONS = {
     "header": "true",
@@ -79,8 +80,8 @@ US_POSITIONS = {
     "people_hospitalized": 12, "case_fatality_ratio": 13, "uid": 14, "iso3": 15, "testing_rate": 16,
     "hospitalization_rate": 17,
 }
-# First header field of every layout, which tells a file's header line from its data lines.
-HEADER_FIRST_FIELDS = ("Province/State", "FIPS", "Province_State")
+# A file's header line, told from its data lines by its first field.
+HEADER_LINE = f'^{BOM}?"?(Province/State|FIPS|Province_State)"?,'
 
 LANDED_TYPES = {
     "fips": "bigint", "lat": "double", "long_": "double", "incident_rate": "double", "case_fatality_ratio": "double",
@@ -92,64 +93,53 @@ GLOBAL_COLUMNS = (
     "recovered", "active", "combined_key", "incident_rate", "case_fatality_ratio",
 )
 US_COLUMNS = tuple(US_POSITIONS)
-WIDEST = 40
 
 
-def read_report_folder(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
-    """Read a folder of daily report CSV files of ``feed`` ('global' or 'us') in one scan.
-
-    Returns ``(catalogue, lines)`` shaped like the landed tables: the
-    catalogue has ``file_path, feed, header, published_at`` (the file's
-    modification time) and the lines carry the landed columns of the feed,
-    counts still as text. A file's header line is recognised by its first
-    field, so files of different layouts can share the folder; a file
-    without a recognisable header gets a null header, which ingest rejects
-    naming the file.
+def parse_report_lines(catalogue: DataFrame, lines: DataFrame, feed: str) -> DataFrame:
+    """Split the raw ``line`` texts (with their ``file_path``) of ``feed``'s report files into landed columns.
+
+    The layout of a line is that of its file's header in ``catalogue``. Counts stay text, an empty field
+    is null, and ``line`` is kept as it was read. Fields beyond the known ones are only in ``line``.
     """
-    cells = [f"c{i}" for i in range(WIDEST)]
-    raw = (
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(**{**READ_OPTIONS, "header": "false", "mode": "PERMISSIVE"})
-        .csv(folder)
-        .select(*cells, F.col("_metadata.file_path").alias("file_path"),
-                F.col("_metadata.file_modification_time").alias("_modified"))
+    layouts = {"us": US_POSITIONS} if feed == "us" else {"legacy": LEGACY_POSITIONS, "modern": MODERN_POSITIONS}
+    files = catalogue.filter((F.col("feed") == feed) & is_report_file(F.col("file_path"))).select(
+        "file_path", layout_of(F.lit(feed), header_width(F.col("header"))).alias("_layout")
     )
-    first = F.regexp_replace(F.col("c0"), f"^{BOM}", "")
-    is_header = F.coalesce(first.isin(*HEADER_FIRST_FIELDS), F.lit(False))
-    files = raw.groupBy("file_path").agg(F.max("_modified").alias("_modified"))
-    headers = raw.filter(is_header).select("file_path", F.concat_ws(",", *cells).alias("header"))
+    schema = ", ".join(f"c{i} string" for i in range(max(len(p) for p in layouts.values())))
+    cells = F.from_csv("line", schema, {"quote": '"', "escape": '"'})
+    split = join_small(lines.filter("line != ''"), files, "file_path").select("file_path", "line", "_layout", cells.alias("_cells"))
+
+    def pick(name: str) -> Column:
+        found = [F.when(F.col("_layout") == layout, F.col(f"_cells.c{at[name]}")) for layout, at in layouts.items() if name in at]
+        return F.nullif(F.coalesce(*found), F.lit("")).try_cast(LANDED_TYPES.get(name, "string")).alias(name)
+
+    return split.select("file_path", *[pick(c) for c in (US_COLUMNS if feed == "us" else GLOBAL_COLUMNS)], "line")
+
+
+def read_report_folder(spark: SparkSession, folder: str, feed: str) -> tuple[DataFrame, DataFrame]:
+    """Read a folder of daily report CSV files of ``feed`` ('global' or 'us'), whatever the mix of layouts.
+
+    Returns ``(catalogue, lines)`` shaped like the landed tables: the catalogue has ``file_path, feed,
+    header, published_at`` (the file's modification time), the lines the landed columns of the feed and
+    the raw ``line``. The catalogue is stored first, so reading the lines scans the folder once. A file
+    without a recognisable header gets a null header, which ingest rejects naming the file.
+    """
+    shared_dir(spark)
+    path = F.col("_metadata.file_path").alias("file_path")
+    raw = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(path, F.col("value").alias("line"))
+    is_header = F.col("line").rlike(HEADER_LINE)
+    headers = raw.filter(is_header).groupBy("file_path").agg(F.min("line").alias("header"))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select(path, "modificationTime")
     catalogue = files.join(headers, "file_path", "left").select(
-        "file_path", F.lit(feed).alias("feed"), "header", F.col("_modified").cast("timestamp_ntz").alias("published_at")
+        "file_path", F.lit(feed).alias("feed"), "header", F.col("modificationTime").cast("timestamp_ntz").alias("published_at")
     )
-    width = F.size(F.split(F.regexp_replace(F.col("header"), f"^{BOM}", ""), ",", -1))
-    layouts = catalogue.select("file_path", layout_of(F.lit(feed), width).alias("_layout"))
-    # One row per file of the folder; the scan's file listing bounds its size
-    # without another pass over the data.
-    if len(raw.inputFiles()) <= BROADCAST_ROW_LIMIT:
-        layouts = F.broadcast(layouts)
-    data = raw.filter(~is_header).join(layouts, "file_path", "left")
-    if feed == "us":
-        tables = {"us": US_POSITIONS}
-        columns = US_COLUMNS
-    else:
-        tables = {"legacy": LEGACY_POSITIONS, "modern": MODERN_POSITIONS}
-        columns = GLOBAL_COLUMNS
-
-    def pick(name: str):
-        value = None
-        for layout, positions in tables.items():
-            if name in positions:
-                cond = F.col("_layout") == layout
-                cell = F.col(f"c{positions[name]}")
-                value = F.when(cond, cell) if value is None else value.when(cond, cell)
-        value = F.lit(None).cast("string") if value is None else value
-        return value.try_cast(LANDED_TYPES.get(name, "string")).alias(name)
-
-    lines = data.select("file_path", *[pick(c) for c in columns])
-    return catalogue, lines
+    catalogue = catalogue.checkpoint()
+    return catalogue, parse_report_lines(catalogue, raw.filter(~is_header), feed)
+
+
+ATTRIBUTE_SCHEMA = "country string, state string, population bigint, urban_pct double, rural_pct double, hdi double, gdp_ppp_bn double"
 
 
 def read_attribute_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read the regional attribute CSV (Country, State, Population, Urban %, Rural %, HDI, GDP) by position."""
-    schema = "country string, state string, population bigint, urban_pct double, rural_pct double, hdi double, gdp_ppp_bn double"
-    return spark.read.schema(schema).options(header="true", encoding="UTF-8").csv(path)
+    return spark.read.schema(ATTRIBUTE_SCHEMA).options(header="true", encoding="UTF-8").csv(path)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cumulus.sources.csv_folders import ATTRIBUTE_SCHEMA, parse_report_lines, read_attribute_csv, read_report_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
@@ -35,3 +37,31 @@ class FeedTables:
             us_reports=read_table(spark, data_dir, "us_reports"),
             region_stats=read_table(spark, data_dir, "region_stats"),
         )
+
+    @classmethod
+    def from_lines(cls, spark: SparkSession, data_dir: str) -> FeedTables:
+        """The tables of a release that holds the data lines of both feeds as raw text, in ``report_lines``."""
+        files, lines = read_table(spark, data_dir, "report_files"), read_table(spark, data_dir, "report_lines")
+        return cls(
+            report_files=files,
+            global_reports=parse_report_lines(files, lines, "global"),
+            us_reports=parse_report_lines(files, lines, "us"),
+            region_stats=read_table(spark, data_dir, "region_stats"),
+        )
+
+    @classmethod
+    def from_folders(cls, spark: SparkSession, global_folder: str, us_folder: str, attributes: str | None = None) -> FeedTables:
+        """The tables read from two folders of daily report files and, if given, the attribute CSV."""
+        global_files, global_lines = read_report_folder(spark, global_folder, "global")
+        us_files, us_lines = read_report_folder(spark, us_folder, "us")
+        regions = read_attribute_csv(spark, attributes) if attributes else spark.createDataFrame([], ATTRIBUTE_SCHEMA)
+        return cls(global_files.union(us_files), global_lines, us_lines, regions)
+
+    def stored(self, folder: str) -> FeedTables:
+        """Write the tables to ``folder``, from which every job can run, and return the stored ones.
+
+        Raw text is thus read and split once, however many results are made of it.
+        """
+        for field in fields(self):
+            getattr(self, field.name).write.parquet(f"{folder.rstrip('/')}/{field.name}.parquet")
+        return self.load(self.report_files.sparkSession, folder)
