@@ -97,22 +97,25 @@ class Passages:
         return [(k >> 40, ((k & ((1 << 40) - 1)) + lowest) * (int(self.edits[k >> 40]) + 1)) for k in found]
 
 
-def align(passage: np.ndarray, region: np.ndarray, band: int) -> tuple[int, int]:
-    """(edits, end): the cheapest alignment of a whole passage to some part of ``region``.
+def align(passage: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple[int, int]:
+    """(edits, end): the cheapest alignment of a whole passage to some part of ``text``.
 
-    Passage character ``j`` may meet region characters ``j`` to ``j + band`` only.
+    Passage character ``j`` may meet text characters ``start + j`` to ``start + j + band`` only.
+    These may lie before or after the text, where nothing matches.
     """
     width = band + 1
     padded = np.full(len(passage) + width, -1, np.int64)
-    padded[: min(len(region), len(padded))] = region[: len(padded)]
+    first = max(0, start)
+    region = text[first : start + len(padded)]
+    padded[first - start : first - start + len(region)] = region
     steps = np.arange(width)
-    cost = np.zeros(width, np.int64)  # of the passage so far, ending before region character row + column
+    cost = np.zeros(width, np.int64)  # of the passage so far, ending before text character start + row + column
     for row, char in enumerate(passage.tolist()):
         change = cost + (padded[row : row + width] != char)
         change[:-1] = np.minimum(change[:-1], cost[1:] + 1)
         cost = np.minimum.accumulate(change - steps) + steps
     best = int(cost.argmin())
-    return int(cost[best]), len(passage) + best
+    return int(cost[best]), start + len(passage) + best
 
 
 def _find(text: str, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
@@ -123,20 +126,19 @@ def _find(text: str, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
     ends: dict[int, int] = {}
     for which, diagonal in passages.regions(codes):
         wanted, allowed = passages.texts[which], int(passages.edits[which])
-        start = max(0, diagonal - allowed)
-        band = diagonal + 2 * (allowed + 1) + allowed - start
-        if band < 0:
+        start, band = diagonal - allowed, 2 * (allowed + 1) + allowed
+        if start + band < -allowed:
             continue  # too much of the passage would lie before the text
-        exact = text.find(wanted, start, start + band + len(wanted))
+        exact = text.find(wanted, max(0, start), start + band + len(wanted))
         if exact >= 0:
             edits, end = 0, exact + len(wanted)
         else:
             target = np.frombuffer(wanted.encode("utf-32-le", "surrogatepass"), np.uint32)
-            edits, end = align(target, chars[start : start + band + len(wanted)], band)
-            end = min(start + end, len(text))
+            edits, end = align(target, chars, start, band)
+            end = min(end, len(text))
         if edits <= allowed and end - len(wanted) // 2 > ends.get(which, -1):
             ends[which] = end
-            yield which, end - len(wanted), end, edits
+            yield which, max(0, end - len(wanted)), end, edits
 
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:

@@ -101,6 +101,18 @@ def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_left(spark)
     assert decontaminate.benchmark_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_text_may_begin_with_an_edited_benchmark_passage():
+    rng = random.Random(4)
+    # Made up for the test: a passage of random letters, damaged on purpose below.
+    item = "".join(rng.choices("abcdefghij", k=230))
+    passages = decontaminate.Passages.of([(1, item)])
+    shortened = item[:115] + item[116:]
+    assert list(decontaminate._find(shortened + " and more", passages)) == [(0, 0, 229, 1)]
+    assert list(decontaminate._find(shortened, passages)) == [(0, 0, 229, 1)]
+    assert [hit[3] for hit in decontaminate._find(item[9:] + " and more", passages)] == [9]
+    assert not list(decontaminate._find(item[40:] + " and more", passages))
+
+
 def test_counts_of_documents(spark):
     text = "a b c a b c\n# x%\n\n# x%\ndé"
     (row,) = rules.judge_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), fit_trees(np.zeros((0, 10)), np.zeros(0), np.zeros(10))).collect()
