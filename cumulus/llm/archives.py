@@ -55,7 +55,7 @@ def record_bytes(page: dict) -> bytes:
     body = http if revisit else http + payload
     headers = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page['id']}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page["id"] is None else f"<urn:page:{page['id']}>",
         "WARC-Target-URI": "".join((page["url"] or "").split()),
         "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(page["digest"])).decode(),
@@ -81,6 +81,11 @@ def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
 
 
+def _table(names: list[str], columns: Iterable) -> pa.RecordBatch:
+    """Places of records or directories; all ids among them may be null."""
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n in ("key", "file") else pa.int64()) for n, c in zip(names, columns, strict=True)], names)
+
+
 def _write_archives(folder: str) -> Callable:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(folder)
@@ -98,7 +103,7 @@ def _write_archives(folder: str) -> Callable:
                     places.append((page["id"], capture_key(page["url"]), name, out.tell(), len(member)))
                     out.write(member)
                 if places:
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*places, strict=True)], ["id", "key", "file", "start", "length"])
+                    yield _table(["id", "key", "file", "start", "length"], zip(*places, strict=True))
         finally:
             if out is not None:
                 out.close()
@@ -112,10 +117,11 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     Of pages whose content is equal and has at least ``REVISIT_BYTES`` bytes, the one with the largest
     id holds the content and the others revisit it. Null content is empty, a null address is an empty
     one. Pages need distinct ids to be told apart: of rows that share one, each gets a record of its
-    own. Rows with a null id are left out. Other columns of ``pages`` are not read.
+    own. Pages with a null id always hold their content, as no other record can refer to them. Other
+    columns of ``pages`` are not read.
     """
     data = F.coalesce(F.col(html).cast("binary"), F.lit(b""))
-    rows = pages.filter(F.col(id).isNotNull()).select(F.col(id).cast("bigint").alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), F.sha1(data).alias("digest"))
+    rows = pages.select(F.col(id).cast("bigint").alias("id"), F.col(url).alias("url"), F.col(html).alias("html"), F.sha1(data).alias("digest"))
     long = F.octet_length("html") >= REVISIT_BYTES
     copies = rows.filter(long).groupBy(F.col("digest").alias("same")).agg(F.max("id").alias("holder"), F.min("id").alias("other")).filter("holder != other")
     refers = F.when(F.col("holder") != F.col("id"), F.col("holder")).alias("refers_to")
@@ -149,7 +155,7 @@ def _write_index(folder: str) -> Callable:
             flush()
             at, packed = out.tell(), _pack(directory)
             out.write(packed)
-        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (first[0], first[1], name, at, len(packed))], ["key", "id", "file", "start", "length"])
+        yield _table(["key", "id", "file", "start", "length"], [[v] for v in (first[0], first[1], name, at, len(packed))])
 
     return write
 
@@ -187,8 +193,14 @@ class _Reader:
         return self.open[name].read_at(length, start)
 
 
+def _rank(capture: Iterable) -> tuple:
+    """Orders captures (key, id, ...) as the index does, null ids first."""
+    key, id, *_ = capture
+    return key, id is not None, id or 0
+
+
 def _read_records(folder: str, top: list[tuple]) -> Callable:
-    starts = [tuple(row[:2]) for row in top]
+    starts = [_rank(row) for row in top]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(folder)
@@ -198,13 +210,14 @@ def _read_records(folder: str, top: list[tuple]) -> Callable:
             for at in range(0, whole.num_rows, 256):
                 found = []
                 for wanted in zip(*(c.to_pylist() for c in whole.slice(at, 256).columns), strict=True):
-                    inside = bisect_right(starts, wanted) - 1
+                    rank = _rank(wanted)
+                    inside = bisect_right(starts, rank) - 1
                     if inside < 0:
                         continue
                     if inside != index:
                         index, directory, block = inside, _unpack(reader.read(*top[inside][2:])), None
-                        bounds = [tuple(line[:2]) for line in directory]
-                    number = bisect_right(bounds, wanted) - 1
+                        bounds = [_rank(line) for line in directory]
+                    number = bisect_right(bounds, rank) - 1
                     if number != block:
                         block, captures = number, {}
                         for line in _unpack(reader.read(top[index][2], *directory[number][2:])):

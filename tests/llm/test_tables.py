@@ -91,5 +91,18 @@ def test_archives_return_every_page(spark):
     assert archives.read_records(missing, archives.write_index(places, folder), folder).count() == 0
 
 
+def test_pages_without_an_id_are_archived_too(spark):
+    long = "<p>x</p>" * 300
+    pages = [(None, "http://a.org/", long), (None, "http://a.org/", "short"), (None, None, None), (-3, "http://a.org/", long), (4, "http://a.org/", long)]
+    for part in (pages, pages[:3]):
+        table = spark.createDataFrame(part, "page_id bigint, url string, html string")
+        folder = fresh_dir(spark, "archives")
+        places = archives.write_archives(table, folder)
+        got = archives.read_records(places, archives.write_index(places, folder), folder).collect()
+        found = sorted((r.id or 0, r.url, r.record_type, r.payload_bytes) for r in got)
+        want = [(i or 0, url or "", "revisit" if i == -3 else "response", len(html or "")) for i, url, html in part]
+        assert found == sorted(want)
+
+
 def test_capture_keys_reverse_hosts():
     assert archives.capture_key("http://www.a.org:8080/b?c=1#d") == "org,a,www:8080)/b?c=1"
