@@ -1,17 +1,19 @@
 """Ready-to-run jobs on a folder that holds the corpus tables as Parquet.
 
-Tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html). Every job reads its whole tables.
+Tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+Every job reads its whole tables.
 """
 
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm import archives, decontaminate, jaccard, mixing, ordinal, passages, pieces, rules, shards
+from cumulus.llm import archives, clusters, decontaminate, jaccard, manifest, mixing, ordinal, passages, pieces, rules, shards, toxicity
 from cumulus.llm.labelled import labelled_sample
 from cumulus.session import fresh_dir
 
@@ -21,6 +23,10 @@ MIX_SHARE = 1.5
 MOST_EPOCHS = 2
 KEEP_CHANCE = 0.5
 TOKENIZER_FILE = "piece_bpe_32k.model"
+TOXIC_CHANCE = 0.3
+CLUSTERS = 40
+CLUSTER_ROUNDS = 5
+VECTOR_WIDTH = 64
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +105,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "refers_to",
         "url",
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it still holds after some texts were tampered with.
+
+    Documents whose id has a checksum that 3 divides get their text lower-cased, as a careless clean-up
+    would. Their changed digests are checked against the siblings and the root of the original dataset.
+    """
+    docs = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0) & (changed != F.col("text"))
+    leaf = manifest.digest_of(*fields, "text")
+    leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(tampered, manifest.digest_of(*fields, changed)).alias("tampered"))
+    proved = manifest.merkle_manifest(leaves, tree="lang", order="doc_id")
+    folded = manifest.folded(F.coalesce("tampered", "leaf"), "path")
+    checked = proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest("path").alias("proof_sha256"), folded.alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance that each document is toxic, learned from three quarters of the labels; the others test it."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.fit_toxicity(docs, labels.filter(~held_out), F.col("toxic"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_CHANCE).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after a few rounds of exact k-means."""
+    return clusters.cluster_vectors(_table(spark, folder, "embeddings"), CLUSTERS, CLUSTER_ROUNDS, VECTOR_WIDTH, seed="2:")
