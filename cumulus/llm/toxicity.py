@@ -3,8 +3,8 @@
 Runs of ``ORDER`` letters are counted over all labelled documents, once for toxic and once for ordinary
 ones. Each class then has a model that says how likely a letter is after those before it. Where a run is
 rare, a model falls back on shorter runs, and below ``OWN_ORDER`` letters on counts that both classes
-share, so what neither class has seen speaks for neither. A text's score compares the likelihoods that the
-models give it, normalised by its length, and a logistic curve turns that into a chance.
+share, so what neither class has seen speaks for neither. A text's evidence is the ratio of the likelihoods
+that the models give it (log), normalised by its length, and a logistic curve turns that into a chance.
 
 Letters rather than words carry the models because insults come inflected and compounded. Texts are
 lower-cased and all that isn't a letter becomes one gap, which leaves ``SYMBOLS ** ORDER`` possible runs:
@@ -31,6 +31,7 @@ DISCOUNT = 0.75
 CURVE_SHARE = 4
 CURVE_ROWS = 16_000
 PENALTY = 0.01
+SOME_LETTERS = 200
 
 
 def _symbol_table() -> np.ndarray:
@@ -77,36 +78,38 @@ def _likelihoods(counts: np.ndarray, order: int) -> np.ndarray:
     return (own + left * below).reshape(2, -1).astype(np.float32)
 
 
+def _logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
+
+
 @dataclass
 class ToxicityModel:
-    """``ratios`` says how much more likely each run is in toxic texts (log); ``curve`` turns a text's scores into a chance."""
+    """``ratios`` says how much more likely each run is in toxic texts (log); ``curve`` turns a text's evidence into a chance."""
 
     ratios: np.ndarray
     curve: np.ndarray
 
-    def measures(self, data: bytes | None) -> np.ndarray:
-        """A constant, the mean log-ratio of a text, and that mean in terms of its expected spread."""
+    def evidence(self, data: bytes | None) -> float:
+        """The log-ratio of the likelihoods of a text per letter; a few letters alone prove little."""
         runs = letter_runs(data)
-        total = float(self.ratios[runs].sum(dtype=np.float64))
-        return np.array([1.0, total / max(len(runs), 1), total / np.sqrt(max(len(runs), 1))])
+        return float(self.ratios[runs].sum(dtype=np.float64)) / (len(runs) + SOME_LETTERS)
 
     def chance(self, data: bytes | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.measures(data) @ self.curve, -40, 40))))
+        return float(_logistic(self.curve[0] + self.curve[1] * self.evidence(data)))
 
 
-def _fitted_curve(measures: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method.
+def _fitted_curve(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Intercept and slope of a logistic regression, by Newton's method.
 
     One ordinary text without letters is added, so that without any labels nothing counts as toxic.
     """
-    x = np.vstack([measures.reshape(-1, 3), [1.0, 0.0, 0.0]])
-    y = np.append(labels, 0.0)
-    scale = np.maximum(np.sqrt((x**2).mean(0)), 1e-9)
-    x, weights = x / scale, np.zeros(3)
+    x, y = np.append(evidence, 0.0), np.append(labels, 0.0)
+    scale = np.array([1.0, max(np.sqrt((x**2).mean()), 1e-9)])
+    x, weights = np.column_stack([np.ones(len(x)), x]) / scale, np.zeros(2)
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -40, 40)))
+        chance = _logistic(x @ weights)
         slope = x.T @ (chance - y) + PENALTY * weights
-        bend = (x * (chance * (1 - chance))[:, None]).T @ x + PENALTY * np.eye(3)
+        bend = (x * (chance * (1 - chance))[:, None]).T @ x + PENALTY * np.eye(2)
         move = np.linalg.solve(bend, slope)
         weights -= move / max(1.0, np.abs(move).max())
     return weights / scale
@@ -137,14 +140,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: Column, id: str = "d
     for row, name in enumerate(("ordinary", "toxic")):
         counts[row, counted.column("run").to_numpy()] = counted.column(name).to_numpy()
     ordinary, hostile = _likelihoods(counts, ORDER)
-    model = ToxicityModel(np.log(hostile / ordinary), np.zeros(3))
+    model = ToxicityModel(np.log(hostile / ordinary), np.zeros(2))
 
     sample = labelled_sample(docs, labels.filter(F.pmod(F.xxhash64(F.lit("curve"), F.col(id)), F.lit(CURVE_SHARE)) == 0), toxic, id, text, CURVE_ROWS)
     held = docs.sparkSession.sparkContext.broadcast(model)
-    measure = with_columns(["label"], [("measures", pa.list_(pa.float64()))], lambda batch: ((held.value.measures(t),) for t in texts(batch, "text")))
-    measured = sample.mapInArrow(measure, "label int, measures array<double>").toArrow()
-    found = np.array(measured.column("measures").to_pylist(), float)
-    return ToxicityModel(model.ratios, _fitted_curve(found, np.array(measured.column("label").to_pylist(), float)))
+    measure = with_columns(["label"], [("evidence", pa.float64())], lambda batch: ((held.value.evidence(t),) for t in texts(batch, "text")))
+    measured = sample.mapInArrow(measure, "label int, evidence double").toArrow()
+    return ToxicityModel(model.ratios, _fitted_curve(measured.column("evidence").to_numpy(), measured.column("label").to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id: str = "doc_id", text: str = "text") -> DataFrame:
