@@ -1,27 +1,31 @@
-"""Groups documents whose sets of word shingles are nearly equal, by partition signatures.
-
-Two sets with a Jaccard similarity of at least ``percent`` differ in few elements. When the range of
-shingle hashes is cut into more parts than that, a linked pair has equal contents in some part, so
-it shares the hash of that part. Sets are banded by size and the number of parts follows the band;
-a set also signs for the next band where partners of that size exist.
-
-An empty part says little, so there are some parts to spare: a linked pair agrees on more parts than
-that. If it agrees on empty ones only, both sets have more empty parts than there are to spare, and
-so many in common that the first ones of either set, all but the spare number, must meet. Only these
-are signed, and few sets have them.
-
-Equal sets are joined first and continue as one. Sets that share a signature meet under the smallest
-id among them. Such a group is cut into blocks of bounded size, every pair of blocks is one task, and
-a task returns only the links that join something new, never all its pairs.
+"""Groups documents whose sets of word shingles are nearly equal, by signatures of partition subsets.
+
+Two sets with a Jaccard similarity of at least ``percent`` differ in a bounded number of elements. The range
+of shingle hashes is cut into groups of ``PARTS`` parts, with more than half as many groups as there can be
+differences. In some group a linked pair then differs in one element at most, so that all parts but one have
+equal contents. Every subset that leaves out one part of a group is a signature, and linked pairs share one.
+Small sets allow few differences; for them each part stands alone. Sets are banded by size and the number of
+groups follows the band; a set also signs for the next band where partners of that size exist.
+
+An empty subset says little, so there are some groups to spare: a linked pair agrees on more groups than
+that. If it agrees on empty subsets only, both sets have more of them than there are to spare, and so many in
+common that the first ones of either set, all but the spare number, must meet. Only these are signed, and few
+sets have them.
+
+Equal sets are joined first and continue as one. Sets that share a signature meet under the smallest id among
+them, first with their profiles alone: the numbers of shingles in each of ``PROFILE`` slots. The slots of two
+sets differ by no more than the sets do, which rules out most chance meetings. What is left falls into
+families, and only now texts are sent, each once unless its family needs several blocks. Blocks have a bounded
+size, and tasks return only the links that join something new, never all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
@@ -30,8 +34,12 @@ from cumulus.llm.sketch import repeated_hashes
 from cumulus.llm.words import mix, run_hashes, word_hashes
 from cumulus.session import shared_dir
 
+PARTS = 4
+FEW_DIFFERENCES = 8
 SPARE_SHARE = 5
 BAND_GROWTH = 1.25
+PROFILE = 128
+BLOCK_PROFILES = 4096
 BLOCK_SHINGLES = 200_000
 
 
@@ -56,7 +64,7 @@ def _band_edges(percent: int) -> np.ndarray:
 
 
 def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarray:
-    """The part signatures of a set in each band where a partner with ``percent`` similarity can be."""
+    """The signatures of a set in each band where a partner with ``percent`` similarity can be."""
     size = len(hashes)
     found, mixed = [], mix(hashes)
     for band in {int(np.searchsorted(edges, n, "right")) for n in (size, size * 100 // percent)}:
@@ -64,20 +72,48 @@ def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarra
         differences = 2 * largest * (100 - percent) // (100 + percent)
         if not size or not differences:
             continue  # only equal sets are linked, and those are joined without signatures
-        spare = differences // SPARE_SHARE + 2
-        parts = differences + 1 + spare
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        parts = 1 if differences < FEW_DIFFERENCES else PARTS
+        agreeing = differences if parts == 1 else differences // 2
+        spare = agreeing // SPARE_SHARE + 2
+        groups = agreeing + 1 + spare
+        part = ((hashes >> np.uint64(32)) * np.uint64(groups * parts)) >> np.uint64(32)
         starts = _firsts(part)
-        full, name = part[starts], np.uint64(band << 32)
-        found.append(mix(np.add.reduceat(mixed, starts) ^ mix(full + name)))
-        signed = parts - len(full) - spare
-        if signed > 0:
-            empty = np.ones(parts, bool)
-            empty[full] = False
-            found.append(mix(mix(np.flatnonzero(empty)[:signed].astype(np.uint64) + name) + np.uint64(1)))
+        full = part[starts].astype(np.int64)
+        sums, counts = np.zeros(groups * parts, np.uint64), np.zeros(groups * parts, np.int64)
+        sums[full] = np.add.reduceat(mixed, starts)
+        counts[full] = np.diff(starts, append=size)
+        if parts > 1:
+            sums, counts = (np.ravel(x.reshape(-1, parts).sum(1, dtype=x.dtype)[:, None] - x.reshape(-1, parts)) for x in (sums, counts))
+        name = mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 32))
+        filled = counts > 0
+        found.append(mix(sums[filled] ^ name[filled]))
+        found.append(mix(name[~filled][: max(int((~filled).sum()) - spare, 0)] + np.uint64(1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
+def profile(hashes: np.ndarray) -> bytes:
+    """How many elements of a set fall into each slot, 255 at most."""
+    return np.minimum(np.bincount((hashes & np.uint64(PROFILE - 1)).astype(np.int64), minlength=PROFILE), 255).astype(np.uint8).tobytes()
+
+
+def possible_links(profiles: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs of sets that may be similar enough by their profiles.
+
+    What is reached leaves the search, so a family of copies is passed through once rather than pair by pair.
+    """
+    links, left = [], np.arange(len(sizes))
+    while len(left):
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            a = reached.pop()
+            gaps = np.abs(profiles[left] - profiles[a]).sum(1, dtype=np.int64)
+            near = gaps * (100 + percent) <= (sizes[left] + sizes[a]) * (100 - percent)
+            links += [(a, b) for b in left[near].tolist()]
+            reached += left[near].tolist()
+            left = left[~near]
+    return links
+
+
 def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the links among ``sets``: pairs of positions, smaller first.
 
@@ -118,6 +154,29 @@ def new_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _block_pairs(members: DataFrame, group: str, load: Column, limit: int) -> DataFrame:
+    """Deal the rows of each ``group`` to blocks of about ``limit`` and repeat them for every pair of blocks.
+
+    Adds ``x`` and ``y``, the blocks of a pair. A group within the limit is one block, whose rows stay single.
+    """
+    large = members.groupBy(group).agg(F.ceil(F.sum(load) / limit).cast("int").alias("blocks")).filter("blocks > 1")
+    counted = members.join(large, group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
+    placed = counted.withColumns({"own": own, "other": F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))})
+    return placed.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")}).drop("blocks", "own", "other")
+
+
+def _forest(links: Callable[[pa.Table], list[tuple[int, int]]]) -> Callable[[pa.Table], pa.Table]:
+    """A function for ``applyInArrow`` that turns the pairs of rows found by ``links`` into pairs of ids."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, found = table.column("id").combine_chunks(), links(table)
+        return pa.table({name: ids.take(pa.array([pair[k] for pair in found], pa.int64())) for k, name in enumerate("ab")})
+
+    return run
+
+
 def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-equal texts that each document belongs to.
 
@@ -139,14 +198,14 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         for data in texts(batch, "text"):
             found = shingle_set(data, shingle)
             digest = [int(mix(found ^ np.uint64(seed)).sum(dtype=np.uint64)) for seed in (1, 2)]
-            yield len(found), np.array(digest, np.uint64).view(np.int64)
+            yield len(found), np.array(digest, np.uint64).view(np.int64), profile(found)
 
-    columns = [("n", pa.int64()), ("digest", pa.list_(pa.int64()))]
-    sized = rows.mapInArrow(with_columns(["id"], columns, measure), f"id {kind}, n bigint, digest array<bigint>").checkpoint()
+    columns = [("n", pa.int64()), ("digest", pa.list_(pa.int64())), ("profile", pa.binary())]
+    sized = rows.mapInArrow(with_columns(["id"], columns, measure), f"id {kind}, n bigint, digest array<bigint>, profile binary").checkpoint()
 
     equal = ["n", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")]
     real = sized.filter("id is not null and n > 0")
-    classes = real.groupBy(*equal).agg(F.min("id").alias("head"))
+    classes = real.groupBy(*equal).agg(F.min("id").alias("head"), F.first("profile").alias("profile"))
     # Most signatures occur once. A sketch finds these, so that they are neither kept nor shuffled.
     def signed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (signatures(shingle_set(data, shingle), percent, edges) for data in texts(batch, "text"))
@@ -167,20 +226,20 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     meeting = heads.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last")
     members = heads.join(meeting, "signature").select("hub", "id").distinct().checkpoint()
 
-    sizes = classes.groupBy(F.col("head").alias("id")).agg(F.sum("n").alias("n"))
-    blocks = members.join(sizes, "id").groupBy("hub").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), "blocks").cast("int")
-    placed = members.join(blocks, "hub").select("hub", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    tasks = placed.select("hub", "id", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    wanted = rows.join(members.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    def by_profile(table: pa.Table) -> list[tuple[int, int]]:
+        flat = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
+        return possible_links(flat.reshape(-1, PROFILE).astype(np.int16), table.column("n").to_numpy(), percent)
 
-    def compare(table: pa.Table) -> pa.Table:
-        ids = table.column("id").combine_chunks()
-        found = new_links([shingle_set(t, shingle) for t in texts(table.combine_chunks().to_batches()[0], "text")], percent)
-        a, b = (ids.take(pa.array([pair[k] for pair in found], pa.int64())) for k in (0, 1))
-        return pa.table({"a": a, "b": b})
+    def by_text(table: pa.Table) -> list[tuple[int, int]]:
+        return new_links([shingle_set(t, shingle) for t in texts(table.to_batches()[0], "text")], percent)
 
-    links = tasks.join(wanted, "id").groupBy("hub", "x", "y").applyInArrow(compare, f"a {kind}, b {kind}")
+    pair = f"a {kind}, b {kind}"
+    known = classes.select(F.col("head").alias("id"), "n", "profile")
+    chances = _block_pairs(members, "hub", F.lit(1), BLOCK_PROFILES).join(known, "id").groupBy("hub", "x", "y").applyInArrow(_forest(by_profile), pair)
+    stars = components(chances)
+    families = stars.select(F.col("a").alias("id"), F.col("b").alias("family")).union(stars.select("b", "b").distinct()).join(known.groupBy("id").agg(F.sum("n").alias("n")), "id")
+    tasks = _block_pairs(families, "family", F.col("n"), BLOCK_SHINGLES).drop("n")
+    links = tasks.join(rows, "id").groupBy("family", "x", "y").applyInArrow(_forest(by_text), pair)
     groups = components(links)
     grouped = classes.join(groups, classes["head"] == groups["a"], "left").select("n", "d0", "d1", F.coalesce("b", "head").alias("component"))
     return (

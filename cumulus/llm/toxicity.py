@@ -125,7 +125,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: Column, id: str = "d
     marked = labels.select(F.col(id).alias("id"), toxic.cast("int").alias("toxic"))
     for_curve = F.pmod(F.xxhash64(F.lit("curve"), "id"), F.lit(CURVE_SHARE)) == 0
     agreed = marked.filter(~for_curve).groupBy("id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).filter("toxic = most")
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(agreed, "id").select("toxic", "text")
+    # Labels grow with the documents, so they aren't broadcast. Those of one partition fit in memory unsorted.
+    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(agreed.hint("shuffle_hash"), "id").select("toxic", "text")
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, SYMBOLS**ORDER), np.int64)

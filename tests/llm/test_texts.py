@@ -69,6 +69,7 @@ def test_repeated_passages_match_brute_force(docs):
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
 def test_near_duplicate_groups_match_brute_force(docs, shingle, percent, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 500)  # so that groups are cut into blocks
+    monkeypatch.setattr(jaccard, "BLOCK_PROFILES", 3)
     sets = {}
     for i, text in enumerate(made_up_texts()):
         words = [w.lower() for w in split(text)]
@@ -88,6 +89,23 @@ def test_near_duplicate_groups_match_brute_force(docs, shingle, percent, monkeyp
     assert got == {i: (len(s), find(i)) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_that_are_just_similar_enough_share_a_signature(percent):
+    rng = np.random.default_rng(percent)
+    edges = jaccard._band_edges(percent)
+    signed = []
+    for size in [*range(1, 60), *range(60, 2000, 97)] * 8:
+        both = rng.integers(0, 1 << 64, size, np.uint64)
+        changed = size * (100 - percent) // 100  # elements that only one of the two sets has
+        other = int(rng.integers(0, changed + 1))
+        a, b = np.sort(both[other:]), np.sort(both[: size - changed + other])
+        x, y = (jaccard.signatures(s, percent, edges) for s in (a, b))
+        assert not changed or len(np.intersect1d(x, y)), (size, changed, other)
+        assert jaccard.possible_links(np.array([np.frombuffer(jaccard.profile(s), np.uint8) for s in (a, b)], np.int16), np.array([len(a), len(b)]), percent)
+        signed.append(len(x) / size)
+    assert np.mean(signed) < 2
+
+
 def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_left(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(300)]
