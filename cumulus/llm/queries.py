@@ -44,17 +44,12 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
 def shard_placement(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document among ``SHARDS``, and the shard it would have with one more."""
     tree = shards.shard_tree(SHARDS)
-    placed = shards.place_in_shards(_table(spark, folder, "documents").select("doc_id", "text"), tree)
     text = F.coalesce("text", F.lit(""))
-    return placed.select(
-        "doc_id",
-        (F.octet_length(text) + 8).cast("bigint").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("key").alias("law"),
-        "shard",
-        "slot",
-        shards.shard_of(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), shards.grown(tree)).alias("grown_shard"),
-    )
+    # What is asked of the text is computed first, so that texts themselves are never shuffled.
+    facts = [(F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")]
+    placed = shards.place_in_shards(_table(spark, folder, "documents").select("doc_id", *facts), tree)
+    more = shards.shard_of(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), shards.grown(tree))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", more.alias("grown_shard"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:

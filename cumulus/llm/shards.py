@@ -63,9 +63,8 @@ def shard_of(key: Column, tree: Sequence[Shard]) -> Column:
 def place_in_shards(docs: DataFrame, tree: Sequence[Shard], id: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with its ``shard`` and its ``slot``, gapless from 0 within the shard.
 
-    The id and the tree alone decide the shard. Slots follow a hash of the id, then the id, then the
-    other columns, so reruns agree. A null id is a key like any other, and rows with the same id share
-    a shard in neighbouring slots. Columns of ``docs`` that are called shard or slot are replaced.
+    The id and the tree alone decide the shard. Slots follow a hash of the id, so reruns agree. A null
+    id is a key like any other. Rows with the same id share a shard in neighbouring slots, in any order. Columns of ``docs`` that are called shard or slot are replaced.
     """
     held = docs.drop("shard", "slot").withColumn("shard", shard_of(F.coalesce(F.col(id).cast("string"), F.lit("")), tree))
     key = F.xxhash64(F.lit("slot"), F.col(id))
