@@ -15,17 +15,18 @@ sets have them.
 Equal sets are joined first and continue as one. Sets that share a signature meet under the smallest id among
 them, first with their profiles alone: the numbers of shingles in each of ``PROFILE`` slots. The slots of two
 sets differ by no more than the sets do, which rules out most chance meetings. What is left falls into
-families, and only now texts are sent, each once unless its family needs several blocks. Blocks have a bounded
-size, and tasks return only the links that join something new, never all pairs.
+families, and only now texts are sent, compressed, and each once unless its family needs several blocks. Blocks
+have a bounded size, and tasks return only the links that join something new, never all pairs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
@@ -34,10 +35,10 @@ from cumulus.llm.sketch import repeated_hashes
 from cumulus.llm.words import mix, run_hashes, word_hashes
 from cumulus.session import shared_dir
 
-PARTS = 4
+PARTS = 3
 FEW_DIFFERENCES = 8
 SPARE_SHARE = 5
-BAND_GROWTH = 1.25
+BAND_GROWTH = 1.6
 PROFILE = 128
 BLOCK_PROFILES = 4096
 BLOCK_SHINGLES = 200_000
@@ -220,26 +221,30 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
                 ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(kept)), [len(hashes) for hashes in kept])))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(kept).view(np.int64))], ["id", "signature"])
 
-    # Both uses of the heads below read the same columns, so that Spark signs and shuffles only once.
     repeated = rows.filter("id is not null").mapInArrow(shared, f"id {kind}, signature bigint")
-    heads = repeated.join(classes.select(F.col("head").alias("id")), "id", "left_semi")
-    meeting = heads.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub != last")
-    members = heads.join(meeting, "signature").select("hub", "id").distinct().checkpoint()
+    sharing = Window.partitionBy("signature")
+    met = repeated.select("id", F.min("id").over(sharing).alias("hub"), F.max("id").over(sharing).alias("last")).filter("hub != last")
+    members = met.select("hub", "id").distinct().checkpoint()
 
     def by_profile(table: pa.Table) -> list[tuple[int, int]]:
         flat = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
         return possible_links(flat.reshape(-1, PROFILE).astype(np.int16), table.column("n").to_numpy(), percent)
 
     def by_text(table: pa.Table) -> list[tuple[int, int]]:
-        return new_links([shingle_set(t, shingle) for t in texts(table.to_batches()[0], "text")], percent)
+        return new_links([shingle_set(zlib.decompress(t), shingle) for t in table.column("packed").to_pylist()], percent)
+
+    def pack(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return ((zlib.compress(data or b"", 1),) for data in texts(batch, "text"))
 
     pair = f"a {kind}, b {kind}"
     known = classes.select(F.col("head").alias("id"), "n", "profile")
-    chances = _block_pairs(members, "hub", F.lit(1), BLOCK_PROFILES).join(known, "id").groupBy("hub", "x", "y").applyInArrow(_forest(by_profile), pair)
+    # Copies sign like the first of their class, which alone goes on.
+    chances = _block_pairs(members.join(known, "id"), "hub", F.lit(1), BLOCK_PROFILES).groupBy("hub", "x", "y").applyInArrow(_forest(by_profile), pair)
     stars = components(chances)
     families = stars.select(F.col("a").alias("id"), F.col("b").alias("family")).union(stars.select("b", "b").distinct()).join(known.groupBy("id").agg(F.sum("n").alias("n")), "id")
     tasks = _block_pairs(families, "family", F.col("n"), BLOCK_SHINGLES).drop("n")
-    links = tasks.join(rows, "id").groupBy("family", "x", "y").applyInArrow(_forest(by_text), pair)
+    packed = rows.mapInArrow(with_columns(["id"], [("packed", pa.binary())], pack), f"id {kind}, packed binary")
+    links = tasks.join(packed, "id").groupBy("family", "x", "y").applyInArrow(_forest(by_text), pair)
     groups = components(links)
     grouped = classes.join(groups, classes["head"] == groups["a"], "left").select("n", "d0", "d1", F.coalesce("b", "head").alias("component"))
     return (
