@@ -38,8 +38,8 @@ from cumulus.session import shared_dir
 PARTS = 3
 FEW_DIFFERENCES = 8
 SPARE_SHARE = 5
-BAND_GROWTH = 1.6
-PROFILE = 128
+BAND_GROWTH = 1.25
+PROFILE = 256
 BLOCK_PROFILES = 4096
 BLOCK_SHINGLES = 200_000
 
