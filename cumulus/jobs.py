@@ -472,7 +472,7 @@ def upsert_panel_merge(
 ) -> DataFrame:
     """Store the panel of files landed before ``cutoff``, merge the later files into it, return the result."""
     t = _tables(spark, data_dir)
-    path = f"{_out(spark, out_dir, 'panel_store')}/panel"
+    path = _out(spark, out_dir, "panel_store")
     landed_before = F.col("published_at") < F.lit(cutoff)
     M.write_panel(spark, t, cfg, path, landed_before)
     M.merge_files(spark, t, cfg, path, t.report_files.filter(~landed_before))

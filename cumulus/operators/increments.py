@@ -32,14 +32,19 @@ def cumulative_to_daily(
     order: str = "date",
     measures: Sequence[str] = MEASURES,
     suffix: str = "_cumulative",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Increments beside the cumulative values: ``m = m - previous m`` (0 before the first row)."""
+    """Increments beside the cumulative values: ``m = m - previous m`` (0 before the first row).
+
+    Columns named in ``carried`` are kept.
+    """
     w = series_window(keys, order)
     return df.select(
         *keys,
         order,
         *[(F.col(m) - F.lag(m, 1, 0).over(w)).alias(m) for m in measures],
         *[F.col(m).alias(m + suffix) for m in measures],
+        *carried,
     )
 
 

@@ -1,10 +1,8 @@
 """Merging newly landed report files into a stored panel.
 
-A stored panel is a Parquet table partitioned by report date. Landed files
-touch only the report dates they carry, so a merge recomputes the panel rows
-of exactly those dates from all files of those dates and upserts them by
-(country, state, date); every other date's partition is left as it is.
-Rerunning a merge with the same files rewrites the same rows.
+Landed files touch only the report dates they carry, so a merge recomputes the panel rows of exactly those
+dates from all files of those dates and upserts them by (country, state, date); months without such a date
+are left as they are. Rerunning a merge with the same files gives the same rows.
 """
 
 from __future__ import annotations
@@ -15,13 +13,12 @@ from pyspark.sql import functions as F
 from cumulus.config import PanelConfig
 from cumulus.functions.dates import report_date_from_path
 from cumulus.operators.joins import join_small
-from cumulus.plans.panel import KEYS, build_panel
-from cumulus.sources import store
+from cumulus.plans.panel import build_panel
+from cumulus.plans.stored import PANEL
 from cumulus.sources.catalogue import checked_report_files
+from cumulus.sources.store import MonthStore
 from cumulus.sources.tables import FeedTables
 
-PANEL_SCHEMA = "country string, state string, date date, confirmed bigint, deaths bigint, recovered bigint"
-
 
 def with_files(tables: FeedTables, files: DataFrame) -> FeedTables:
     """The same feed tables restricted to the catalogue rows of ``files``."""
@@ -38,17 +35,21 @@ def files_of_dates(report_files: DataFrame, files: DataFrame) -> DataFrame:
     return join_small(dated, dates, "_d", "left_semi").drop("_d")
 
 
-def write_panel(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, path: str, landed: Column) -> None:
-    """Create the stored panel from the catalogued files matching ``landed``."""
-    store.write_store(build_panel(with_files(tables, tables.report_files.filter(landed)), cfg), path, "date")
+def write_panel(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str, landed: Column) -> None:
+    """Store the panel of the catalogued files matching ``landed`` under ``root``."""
+    _upsert_panel(spark, with_files(tables, tables.report_files.filter(landed)), cfg, root)
 
 
-def merge_files(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, path: str, new_files: DataFrame) -> None:
+def merge_files(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str, new_files: DataFrame) -> None:
     """Upsert the panel rows of every report date carried by ``new_files`` into the stored panel."""
-    affected = files_of_dates(tables.report_files, new_files)
-    updates = build_panel(with_files(tables, affected), cfg)
-    store.upsert(spark, path, updates, KEYS, "date", PANEL_SCHEMA)
+    _upsert_panel(spark, with_files(tables, files_of_dates(tables.report_files, new_files)), cfg, root)
+
+
+def _upsert_panel(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str) -> None:
+    store = MonthStore(spark, root)
+    store.upsert(PANEL, build_panel(tables, cfg))
+    store.commit()
 
 
-def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return store.read_store(spark, path, PANEL_SCHEMA).select(*[f.split()[0] for f in PANEL_SCHEMA.split(", ")])
+def read_panel(spark: SparkSession, root: str) -> DataFrame:
+    return MonthStore(spark, root).read(PANEL)

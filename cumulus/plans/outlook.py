@@ -59,7 +59,8 @@ def case_forecast(daily: DataFrame, cfg: PanelConfig) -> DataFrame:
     recent = cases.crossJoin(F.broadcast(last)).withColumn("ago", F.datediff("last", "date")).filter(F.col("ago") < HORIZON + LEVEL_DAYS)
 
     def level(least_ago: int):
-        return F.greatest(F.avg(F.when(F.col("ago").between(least_ago, least_ago + LEVEL_DAYS - 1), F.col("confirmed"))), F.lit(0.0))
+        mean = F.avg(F.when(F.col("ago").between(least_ago, least_ago + LEVEL_DAYS - 1), F.col("confirmed")))
+        return F.when(mean >= 0, mean).when(mean < 0, 0.0)  # null without a row in that week
 
     seen = F.map_from_entries(F.collect_list(F.struct("date", "confirmed")))  # at most three weeks of days
     series = recent.groupBy("country", "state", "last").agg(level(HORIZON).alias("old"), level(0).alias("new"), seen.alias("seen")).filter("old is not null")

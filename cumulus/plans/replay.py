@@ -2,7 +2,7 @@
 
 A line is put back when all of its counts can be read after ``repaired_token``. Only the report dates
 of such lines are summed again, and only rows that come out different are written to the stored tables,
-so a second replay changes nothing.
+so a second replay changes nothing. Panel and increments change together or not at all.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from pyspark.sql import functions as F
 from cumulus.config import MEASURES, PanelConfig
 from cumulus.functions.counts import parse_count, repaired_token
 from cumulus.operators.joins import join_small
-from cumulus.plans.merge import PANEL_SCHEMA, files_of_dates, read_panel, with_files
-from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative
+from cumulus.plans.merge import files_of_dates, with_files
+from cumulus.plans.panel import KEYS, build_panel
+from cumulus.plans.stored import PANEL, update_panel
 from cumulus.session import shared_dir
-from cumulus.sources import sinks, store
+from cumulus.sources import sinks
 from cumulus.sources.reports import quarantined_lines, report_lines
+from cumulus.sources.store import MonthStore
 from cumulus.sources.tables import FeedTables
 
-DAILY_SCHEMA = PANEL_SCHEMA + "".join(f", {m}_cumulative bigint" for m in MEASURES)
-
 
 def repairable():
     """True for lines with an unreadable count whose counts can all be read once repaired."""
@@ -42,8 +42,10 @@ def repaired_lines(lines: DataFrame) -> DataFrame:
 def write_stores(tables: FeedTables, cfg: PanelConfig, root: str) -> None:
     """Store the panel and the daily table of ``tables`` under ``root``."""
     spark = tables.report_files.sparkSession
-    store.write_store(build_panel(tables, cfg), f"{root}/panel", "date")
-    store.write_store(daily_with_cumulative(read_panel(spark, f"{root}/panel"), cfg), f"{root}/daily", "date")
+    shared_dir(spark)
+    store = MonthStore(spark, root)
+    update_panel(store, build_panel(tables, cfg), cfg)
+    store.commit()
 
 
 def replay_quarantine(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str) -> DataFrame:
@@ -59,16 +61,15 @@ def replay_quarantine(spark: SparkSession, tables: FeedTables, cfg: PanelConfig,
     # Their unreadable originals are still among the lines, and are left out as before.
     whole = replace(tables, **{name: getattr(tables, name).unionByName(lines) for name, lines in mended.items()})
 
-    before = read_panel(spark, f"{root}/panel").select(*KEYS, *[F.col(m).alias(f"before_{m}") for m in MEASURES])
+    store = MonthStore(spark, root)
+    before = store.read(PANEL).select(*KEYS, *[F.col(m).alias(f"before_{m}") for m in MEASURES])
     after = build_panel(with_files(whole, dated), cfg).select(*KEYS, *[F.col(m).alias(f"after_{m}") for m in MEASURES])
     differs = F.lit(False)
     for m in MEASURES:
         differs |= ~F.col(f"before_{m}").eqNullSafe(F.col(f"after_{m}"))
     changed = after.join(before, list(KEYS), "left").filter(differs).checkpoint()
-    store.upsert(spark, f"{root}/panel", changed.select(*KEYS, *[F.col(f"after_{m}").alias(m) for m in MEASURES]), KEYS, "date", PANEL_SCHEMA)
-
-    series = join_small(read_panel(spark, f"{root}/panel"), changed.select("country", "state").distinct(), ["country", "state"], "left_semi")
-    store.upsert(spark, f"{root}/daily", daily_with_cumulative(series, cfg), KEYS, "date", DAILY_SCHEMA)
+    if update_panel(store, changed.select(*KEYS, *[F.col(f"after_{m}").alias(m) for m in MEASURES]), cfg) is not None:
+        store.commit()
     lines = report_lines(tables.report_files, tables.global_reports, tables.us_reports)
     sinks.write_parquet(quarantined_lines(lines.filter(~repairable())), f"{root}/quarantine")
     return changed.select(*KEYS, *[f"before_{m}" for m in MEASURES], *[f"after_{m}" for m in MEASURES])

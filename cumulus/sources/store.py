@@ -1,52 +1,117 @@
-"""Keyed tables stored as Parquet, partitioned by month of a date column, updated in place by key.
+"""Tables that change together, stored as Parquet by month and switched by one manifest.
 
-The files of a table sit under one folder per calendar month of its date
-column (``<date>_month=YYYY-MM-01``). A month holds few enough rows to rewrite
-whole and is large enough that a table does not turn into a file per day.
+A store holds several keyed tables. Each change writes the months it touches to new folders and then adds
+one small manifest file that names the folder of every month of every table. Readers follow the newest
+manifest, so they see all of a change or nothing of it: a run that stops between two writes leaves the
+tables as they were, and a repeated run starts from there. Months that a change doesn't touch are neither
+read nor written.
 
-An upsert rewrites only the months its update rows fall in: every row of such
-a month whose key is not updated is carried over, updated keys take their new
-rows, new keys are inserted. Applying the same update twice gives the same
-table, so a retried or replayed batch is harmless.
+Files are only ever added. Earlier states stay readable by their version until somebody deletes folders
+that no needed manifest names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.session import shared_dir
+MANIFEST_SCHEMA = "version bigint, name string, month date, folder string"
+MONTH = "stored_month"
 
 
-def month_column(date_col: str) -> str:
-    """Name of the partition column holding the month of ``date_col``."""
-    return f"{date_col}_month"
+@dataclass(frozen=True)
+class Table:
+    """A stored table: its ``schema`` as DDL, the ``keys`` that name a row, and the date its months come from."""
 
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+    date: str = "date"
 
-def read_store(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The stored table, or None when nothing has been written at ``path`` yet.
+    @property
+    def columns(self) -> list[str]:
+        return [field.split()[0] for field in self.schema.split(", ")]
 
-    Its month partition column comes after the columns of ``schema``.
-    """
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+
+def months_of(dates: Iterable[dt.date]) -> set[dt.date]:
+    return {d.replace(day=1) for d in dates}
 
 
-def on_dates(df: DataFrame, date_col: str, dates: Iterable[dt.date]) -> DataFrame:
-    """Rows of a stored table whose ``date_col`` is one of ``dates``, reading only their months."""
-    dates = sorted(set(dates))
-    months = sorted({d.replace(day=1) for d in dates})
-    return df.filter(F.col(month_column(date_col)).isin(months) & F.col(date_col).isin(dates))
+class MonthStore:
+    """The tables under ``root`` as of one version, with the changes made through this object.
 
+    ``read`` sees changes at once; others see them after ``commit``. One writer at a time.
+    """
 
-def _with_month(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumn(month_column(date_col), F.trunc(F.col(date_col), "month"))
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
+        self.spark, self.root = spark, root.rstrip("/")
+        rows = self._manifest(version)
+        self.version = rows[0]["version"] if rows else 0
+        self._folders = {(r["name"], r["month"]): r["folder"] for r in rows if r["name"]}
+
+    def _manifest(self, version: int | None) -> list:
+        """The rows of the newest manifest, or of the one asked for: one per table and month."""
+        try:
+            manifests = self.spark.read.schema(MANIFEST_SCHEMA).parquet(f"{self.root}/manifest")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []
+        newest = manifests.agg(F.max("version")).first()[0] if version is None else version
+        return manifests.filter(F.col("version") == F.lit(newest)).collect()
+
+    def months(self, table: Table) -> set[dt.date]:
+        return {month for name, month in self._folders if name == table.name}
+
+    def read(self, table: Table, months: Iterable[dt.date] | None = None) -> DataFrame:
+        """The rows of a table, or only those of some ``months``, whose files alone are then read."""
+        wanted = self.months(table) if months is None else self.months(table) & set(months)
+        if not wanted:
+            return self.spark.createDataFrame([], table.schema)
+        return self.spark.read.schema(table.schema).parquet(*[f"{self._folders[table.name, month]}/{MONTH}={month}" for month in sorted(wanted)])
+
+    def _write(self, table: Table, rows: DataFrame, touched: Iterable[dt.date]) -> None:
+        folder = f"{self.root}/{table.name}/{uuid.uuid4().hex}"
+        dated = rows.select(*table.columns, F.trunc(table.date, "month").alias(MONTH))
+        clustered(dated, MONTH).write.partitionBy(MONTH).parquet(folder)
+        self._folders |= {(table.name, month): folder for month in touched}
+
+    def _touched(self, table: Table, rows: DataFrame) -> set[dt.date]:
+        """The months of some rows; there is one per calendar month, few enough for the driver."""
+        return {r[0] for r in rows.select(F.trunc(table.date, "month")).distinct().collect()}
+
+    def upsert(self, table: Table, rows: DataFrame) -> set[dt.date]:
+        """Update or insert ``rows`` by the table's keys; returns the months that this touches."""
+        rows = rows.select(*table.columns).persist()
+        try:
+            touched = self._touched(table, rows)
+            if touched:
+                kept = self.read(table, touched).join(rows.select(*table.keys), list(table.keys), "left_anti")
+                self._write(table, kept.unionByName(rows), touched)
+            return touched
+        finally:
+            rows.unpersist()
+
+    def replace(self, table: Table, rows: DataFrame) -> set[dt.date]:
+        """Put ``rows`` in place of everything the table holds in their months."""
+        touched = self._touched(table, rows)
+        if touched:
+            self._write(table, rows, touched)
+        return touched
+
+    def commit(self) -> int:
+        """Make all changes since the last commit visible at once; returns the new version."""
+        self.version += 1
+        rows = [(self.version, name, month, folder) for (name, month), folder in self._folders.items()]
+        manifest = self.spark.createDataFrame(rows or [(self.version, None, None, None)], MANIFEST_SCHEMA)
+        manifest.coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        return self.version
 
 
 def clustered(df: DataFrame, partition_by: str) -> DataFrame:
@@ -57,52 +122,3 @@ def clustered(df: DataFrame, partition_by: str) -> DataFrame:
     value with too many rows over several tasks and merge small ones.
     """
     return df.hint("rebalance", partition_by)
-
-
-def write_store(df: DataFrame, path: str, date_col: str) -> None:
-    """Create or replace the whole stored table, few files per month."""
-    part = month_column(date_col)
-    clustered(_with_month(df, date_col), part).write.mode("overwrite").partitionBy(part).parquet(path)
-
-
-def upsert(spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], date_col: str, schema: str) -> None:
-    """Update or insert ``updates`` by ``keys`` into the table at ``path``.
-
-    Only the months the updates fall in are read (their values are collected,
-    one per month, and pruned on) and rewritten. Their new content is
-    checkpointed to the shared work folder before the write, which cuts its
-    lineage from the files being replaced.
-    """
-    shared_dir(spark)
-    part = month_column(date_col)
-    columns = [f.split()[0] for f in schema.split(",")]
-    updates = _with_month(updates.select(*columns), date_col).persist()
-    try:
-        touched = [r[0] for r in updates.select(part).distinct().collect()]
-        if not touched:
-            return
-        existing = read_store(spark, path, schema)
-        if existing is None:
-            content = updates
-        else:
-            carried = existing.filter(F.col(part).isin(touched)).join(updates.select(*keys), list(keys), "left_anti")
-            content = carried.select(*columns, part).unionByName(updates)
-        content = content.checkpoint(eager=True)
-        (
-            clustered(content, part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(path)
-        )
-    finally:
-        updates.unpersist()
-
-
-def keys_in(df: DataFrame, keys: Sequence[str], values: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose ``keys`` occur in ``values``."""
-    return df.join(values.select(*keys).distinct(), list(keys), "left_semi")
-
-
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col)).distinct()

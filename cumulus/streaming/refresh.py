@@ -3,49 +3,51 @@
 Landed files are announced on a stream: each announcement is a catalogue row
 (``file_path, feed, header, published_at``) written to a landing folder, and
 the file's data lines are readable in the line tables when it is announced.
-Every micro-batch of announcements is folded into three stored tables, each a
-Parquet table partitioned by report date and updated by key:
+Every micro-batch of announcements is folded into tables that are stored by month
+of their date and updated by key:
 
+* ``files``: the report files seen so far;
 * ``panel``: the rows of every report date the batch carries are recomputed
   from all files of that date seen so far;
-* ``daily``: increments change only on those dates and on the next row of each
+* ``daily``: increments change only in those months and on the next row of each
   affected series, so exactly those rows are upserted;
 * ``country_series``: the (country, date) groups of the changed daily rows are
   recomputed from the stored daily table.
 
 A file that lands late for an earlier date therefore corrects that date and
-the following row of each series it touches. Progress is kept by Structured
-Streaming in the checkpoint folder; the files seen are recorded per batch id
-and every write replaces whole partitions, so a batch replayed after a restart
-rewrites the same rows: no file is lost or counted twice.
+the following row of each series it touches. A batch reads the months it touches
+and the first and last rows of the others, so its cost doesn't grow with the history.
+
+Progress is kept by Structured Streaming in the checkpoint folder. The tables
+switch to a batch's result together, in one step at its end: a batch that stops
+before leaves no trace, and one replayed after it gives the same rows. No file is
+lost or counted twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cumulus.config import PanelConfig
-from cumulus.functions.dates import report_date_from_path
+from cumulus.functions.dates import is_report_file, report_date_from_path
 from cumulus.operators.joins import join_small
 from cumulus.plans.analysis import country_series
-from cumulus.plans.merge import PANEL_SCHEMA, with_files
-from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative
+from cumulus.plans.merge import with_files
+from cumulus.plans.panel import build_panel
+from cumulus.plans.stored import DAILY, update_panel
 from cumulus.session import shared_dir
-from cumulus.sources import store
 from cumulus.sources.catalogue import checked_report_files
 from cumulus.sources.reports import quarantined_lines, report_lines
+from cumulus.sources.store import MonthStore, Table, months_of
 from cumulus.sources.tables import FeedTables
 
 CATALOGUE_SCHEMA = "file_path string, feed string, header string, published_at timestamp_ntz"
-DAILY_SCHEMA = PANEL_SCHEMA + (
-    ", confirmed_cumulative bigint, deaths_cumulative bigint, recovered_cumulative bigint"
-)
-SERIES_SCHEMA = "country string, date date, confirmed bigint, deaths bigint, recovered bigint"
-SEEN_SCHEMA = CATALOGUE_SCHEMA + ", batch_id bigint"
+FILES = Table("files", f"{CATALOGUE_SCHEMA}, date date", ("file_path",))
+COUNTRY_SERIES = Table("country_series", "country string, date date, confirmed bigint, deaths bigint, recovered bigint", ("country", "date"))
 
 # Largest number of file paths pushed into the line scans as a literal list.
 PUSHDOWN_PATHS = 1000
@@ -65,10 +67,6 @@ class RefreshStore:
         return self.path("_checkpoint")
 
 
-def columns(schema: str) -> list[str]:
-    return [f.split()[0] for f in schema.split(", ")]
-
-
 def _lines_of(tables: FeedTables, files: DataFrame) -> FeedTables:
     """Feed tables restricted to ``files``; a short path list is pushed into the Parquet scans."""
     paths = files.select("file_path").distinct()
@@ -86,25 +84,19 @@ def _lines_of(tables: FeedTables, files: DataFrame) -> FeedTables:
 def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where: RefreshStore, batch: DataFrame, batch_id: int) -> None:
     """Fold one micro-batch of announced files into the stored tables.
 
-    The batch's report dates, and the dates whose daily rows change, are
-    collected to the driver: there are at most a few per announced file, and
-    as literal lists they prune the date partitions of every stored table. A
-    report file without a date or with an unknown layout stops the stream with
-    an error that names it.
+    The batch's report dates and those whose daily rows change are collected to the driver: there are
+    at most a few per announced file, and they say which months to read. A report file without a date
+    or with an unknown layout stops the stream with an error that names it.
     """
     shared_dir(spark)
-    batch = batch.select(*columns(CATALOGUE_SCHEMA)).persist()
+    batch = batch.select(*FILES.columns[:-1]).persist()
     try:
         dates = [r[0] for r in checked_report_files(batch).select("report_date").distinct().collect()]
         if not dates:
             return
-        seen_path = where.path("seen_files")
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(seen_path)
-        seen = store.read_store(spark, seen_path, SEEN_SCHEMA).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-
-        dated = seen.filter(report_date_from_path(F.col("file_path")).isin(dates))
+        store = MonthStore(spark, where.root)
+        store.upsert(FILES, batch.filter(is_report_file(F.col("file_path"))).withColumn("date", report_date_from_path(F.col("file_path"))))
+        dated = store.read(FILES, months_of(dates)).filter(F.col("date").isin(dates)).drop("date")
         scoped = _lines_of(with_files(tables, dated), dated)
 
         lines = report_lines(batch, scoped.global_reports, scoped.us_reports)
@@ -113,22 +105,12 @@ def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where:
             where.path("quarantine")
         )
 
-        panel_updates = build_panel(scoped, cfg).persist()
-        store.upsert(spark, where.path("panel"), panel_updates, KEYS, "date", PANEL_SCHEMA)
-
-        series_keys = panel_updates.select("country", "state").distinct()
-        panel = store.read_store(spark, where.path("panel"), PANEL_SCHEMA)
-        affected = join_small(panel, series_keys, ["country", "state"], "left_semi")
-        prev_date = F.lag("date").over(Window.partitionBy("country", "state").orderBy("date"))
-        marked = daily_with_cumulative(affected, cfg).withColumn("_prev", prev_date)
-        changed = marked.filter(F.col("date").isin(dates) | F.col("_prev").isin(dates)).drop("_prev").persist()
-        store.upsert(spark, where.path("daily"), changed, KEYS, "date", DAILY_SCHEMA)
-
-        changed_dates = [r[0] for r in changed.select("date").distinct().collect()]
-        groups = store.on_dates(store.read_store(spark, where.path("daily"), DAILY_SCHEMA), "date", changed_dates)
-        store.upsert(spark, where.path("country_series"), country_series(groups, cfg), ("country", "date"), "date", SERIES_SCHEMA)
-        changed.unpersist()
-        panel_updates.unpersist()
+        changed = update_panel(store, build_panel(scoped, cfg), cfg)
+        if changed is not None:
+            changed_dates = [r[0] for r in changed.select("date").distinct().collect()]
+            groups = store.read(DAILY, months_of(changed_dates)).filter(F.col("date").isin(changed_dates))
+            store.upsert(COUNTRY_SERIES, country_series(groups, cfg))
+        store.commit()
     finally:
         batch.unpersist()
 
@@ -163,9 +145,8 @@ def start_refresh(
 
 
 def stored_daily(spark: SparkSession, where: RefreshStore) -> DataFrame:
-    return store.read_store(spark, where.path("daily"), DAILY_SCHEMA).select(*columns(DAILY_SCHEMA))
+    return MonthStore(spark, where.root).read(DAILY)
 
 
 def stored_country_series(spark: SparkSession, where: RefreshStore) -> DataFrame:
-    return store.read_store(spark, where.path("country_series"), SERIES_SCHEMA).select(*columns(SERIES_SCHEMA))
-
+    return MonthStore(spark, where.root).read(COUNTRY_SERIES)

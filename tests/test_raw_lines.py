@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from cumulus.config import DEFAULT
 from cumulus.plans import counties, outlook, replay
 from cumulus.plans.merge import read_panel
+from cumulus.plans.stored import DAILY
 from cumulus.session import fresh_dir
 from cumulus.sources.csv_folders import read_report_folder
+from cumulus.sources.store import MonthStore
 from cumulus.sources.tables import FeedTables
 
 LEGACY = "Province/State,Country/Region,Last Update,Confirmed,Deaths,Recovered"
@@ -53,13 +55,13 @@ def test_replay_puts_repairable_lines_back_once(spark, tables):
         ("China", "Hubei", first, 6, 0, 0, 1210, 1, 0),
         ("China", 'Say "hi", x', second, None, None, None, 7, 0, 0),
     }
-    daily = spark.read.parquet(f"{root}/daily").filter("state = 'Hubei'").select("date", "confirmed").collect()
+    daily = MonthStore(spark, root).read(DAILY).filter("state = 'Hubei'").select("date", "confirmed").collect()
     assert {tuple(r) for r in daily} == {(first, 1210), (second, 90)}
     kept = {r.line for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert kept == {"Hubei,Mainland China,x,-,9,9", "Utah,US,x,,,1.5,0,,,,,90"}
-    before = read_panel(spark, f"{root}/panel").count()
+    before = read_panel(spark, root).count()
     assert replay.replay_quarantine(spark, tables, DEFAULT, root).count() == 0
-    assert read_panel(spark, f"{root}/panel").count() == before
+    assert read_panel(spark, root).count() == before
 
 
 def test_county_rows_against_state_rows(tables):
@@ -110,3 +112,13 @@ def test_forecast_trial_ignores_its_own_period(spark):
     days = spark.range(21).select(F.lit("US").alias("country"), F.lit("Ohio").alias("state"), F.date_add(F.lit("2020-05-01"), F.col("id").cast("int")).alias("date"), F.when(F.col("id") < 7, 10).otherwise(40).cast("bigint").alias("confirmed"))
     got = outlook.case_forecast(days, DEFAULT).groupBy("part", "predicted").agg(F.count("*").alias("n"), F.count("actual").alias("seen")).collect()
     assert {tuple(r) for r in got} == {("backtest", 10.0, 14, 14), ("forecast", 40.0, 14, 0)}
+
+
+def test_forecast_of_series_that_start_late_or_have_stopped(spark):
+    def days(state, first, last, cases):
+        return [("US", state, dt.date(2020, 5, 1) + dt.timedelta(d), cases) for d in range(first, last + 1)]
+
+    rows = days("Ohio", 0, 27, 10) + days("Late", 20, 27, 99) + days("Stopped", 0, 12, 5) + days("Falling", 0, 27, -3)
+    daily = spark.createDataFrame(rows, "country string, state string, date date, confirmed bigint")
+    got = outlook.case_forecast(daily, DEFAULT).groupBy("state", "part").agg(F.count("*").alias("n"), F.min("predicted"), F.max("predicted")).collect()
+    assert {tuple(r) for r in got} == {(s, part, 14, v, v) for s, v in (("Ohio", 10.0), ("Stopped", 5.0), ("Falling", 0.0)) for part in ("backtest", "forecast")}
