@@ -175,14 +175,24 @@ def panel_key_check(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAU
     return P.panel_key_check(_tables(spark, data_dir), cfg)
 
 
-def build_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    """The cumulative panel per (country, state, date) of the kept countries."""
+def build_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """The cumulative panel: one row per kept country, state and report date.
+
+    Lines with unreadable counts are written, whole, to ``quarantine`` in ``out_dir``, from the same read.
+    """
+    out = _out(spark, out_dir, "panel")
+    tables, quarantine = P.sorted_lines(_tables(spark, data_dir), cfg, fresh_dir(spark, "lines"))
+    sinks.write_parquet(quarantine, f"{out}/quarantine")
+    return P.build_panel(tables, cfg)
+
+
+def _panel(spark: SparkSession, data_dir: str, cfg: PanelConfig) -> DataFrame:
     return P.build_panel(_tables(spark, data_dir), cfg)
 
 
 def daily_with_cumulative(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily increments of every panel series beside the cumulative values."""
-    return P.daily_with_cumulative(build_panel(spark, data_dir, cfg), cfg)
+    return P.daily_with_cumulative(_panel(spark, data_dir, cfg), cfg)
 
 
 def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,59 +231,59 @@ def us_test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_observations(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """When each series began reporting, its opening totals, last date and row count."""
-    return I.first_observations(build_panel(spark, data_dir, cfg)).select(
+    return I.first_observations(_panel(spark, data_dir, cfg)).select(
         "country", "state", "first_date", "last_date", "n_rows", "confirmed", "deaths", "recovered"
     )
 
 
 def previous_snapshot(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Each panel row paired with the previous row of its series."""
-    return I.previous_snapshot(build_panel(spark, data_dir, cfg))
+    return I.previous_snapshot(_panel(spark, data_dir, cfg))
 
 
 def latest_status(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Current totals of every series as of its latest report."""
-    return I.latest_status(build_panel(spark, data_dir, cfg))
+    return I.latest_status(_panel(spark, data_dir, cfg))
 
 
 def gap_filled_daily(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Every calendar day of each series, totals carried forward over gaps."""
-    return I.gap_filled_daily(build_panel(spark, data_dir, cfg), suffix=cfg.cumulative_suffix)
+    return I.gap_filled_daily(_panel(spark, data_dir, cfg), suffix=cfg.cumulative_suffix)
 
 
 def reporting_coverage(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """States reporting per country and date."""
-    return S.reporting_coverage(build_panel(spark, data_dir, cfg))
+    return S.reporting_coverage(_panel(spark, data_dir, cfg))
 
 
 def state_rank_history(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily rank of each state by cumulative confirmed within its country."""
-    return S.state_rank_history(build_panel(spark, data_dir, cfg))
+    return S.state_rank_history(_panel(spark, data_dir, cfg))
 
 
 def doubling_time(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Days each series took to double its confirmed total, per row."""
-    return S.doubling_time(build_panel(spark, data_dir, cfg))
+    return S.doubling_time(_panel(spark, data_dir, cfg))
 
 
 def growth_rate_14d(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Exponential growth rate of each series over its last fourteen days."""
-    return S.growth_rate(build_panel(spark, data_dir, cfg), 14)
+    return S.growth_rate(_panel(spark, data_dir, cfg), 14)
 
 
 def monotone_cumulative_repair(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Each series' confirmed totals repaired into the closest non-decreasing sequence."""
-    return S.monotone_repair(build_panel(spark, data_dir, cfg))
+    return S.monotone_repair(_panel(spark, data_dir, cfg))
 
 
 def series_restart_jumps(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Where countries switch from national to state reporting, and the total counted twice."""
-    return S.restart_jumps(build_panel(spark, data_dir, cfg))
+    return S.restart_jumps(_panel(spark, data_dir, cfg))
 
 
 def country_level_daily(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Daily increments of national totals, without switch-over double counting."""
-    return A.country_level_daily(build_panel(spark, data_dir, cfg), cfg)
+    return A.country_level_daily(_panel(spark, data_dir, cfg), cfg)
 
 
 def negative_revisions(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -371,7 +381,7 @@ def attribute_coverage(spark: SparkSession, data_dir: str, cfg: PanelConfig = DE
 
 def state_name_collisions(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """State names used in more than one country."""
-    return U.state_name_collisions(build_panel(spark, data_dir, cfg), _attributes(spark, data_dir))
+    return U.state_name_collisions(_panel(spark, data_dir, cfg), _attributes(spark, data_dir))
 
 
 def correlation_cells(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:

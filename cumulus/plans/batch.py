@@ -1,12 +1,14 @@
 """The whole batch: ingest both feeds once, then derive and write every output.
 
-The daily table is written once to the run folder and every output is derived
-from that one copy, so all outputs come from one consistent read of the
-inputs and a failed later step never re-reads the feeds.
+The feeds are read once: the lines that matter are stored in the run folder, and the panel and the
+quarantine both come from this copy. The daily table is written once too and every output is derived
+from it. A file that lands during the run changes no output, and a failed later step never re-reads
+the feeds.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cumulus.config import PROFILE_COLUMNS, PanelConfig
 from cumulus.operators.stats import correlation_matrix_wide
 from cumulus.plans import analysis as A
-from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative
+from cumulus.plans.panel import KEYS, build_panel, daily_with_cumulative, sorted_lines
 from cumulus.sources import sinks
 from cumulus.sources.attributes import scan_attributes
-from cumulus.sources.reports import quarantined_lines, report_lines
 from cumulus.sources.tables import FeedTables
 
-OUTPUTS = (
-    "daily",
-    "summary",
-    "state_profile",
-    "country_series",
-    "correlation_matrix",
-    "adjacent_difference",
-    "difference_histogram",
-    "quarantine",
-)
-
 
 def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir: str, parallel: int = 4) -> DataFrame:
     """Run ingest, increments, analyses and exports into ``out_dir``; return the daily table.
 
     Writes under ``out_dir``: ``daily`` and ``attributes`` (Parquet, the copies
-    every output reads), ``summary`` (CSV export of the daily table),
+    every output reads), a folder of this run's lines, ``summary`` (CSV export of the daily table),
     ``state_profile``, ``country_series``, ``adjacent_difference``,
     ``difference_histogram`` and ``quarantine`` (Parquet) and
     ``correlation_matrix`` (one CSV file). Fails naming the file when a report
@@ -51,10 +41,6 @@ def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir
         sinks.write_parquet(df, f"{out}/{name}")
         return spark.read.parquet(f"{out}/{name}")
 
-    def quarantine() -> None:
-        lines = report_lines(tables.report_files, tables.global_reports, tables.us_reports)
-        sinks.write_parquet(quarantined_lines(lines), f"{out}/quarantine")
-
     def profile_outputs(daily: DataFrame, attributes: DataFrame) -> None:
         profile = persisted(A.state_profile(daily, attributes, cfg), "state_profile")
         wide = correlation_matrix_wide(A.profile_correlation(profile), PROFILE_COLUMNS)
@@ -62,8 +48,9 @@ def run_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, out_dir
         adjacent = persisted(A.adjacent_difference(profile), "adjacent_difference")
         sinks.write_parquet(A.profile_histogram(adjacent, cfg), f"{out}/difference_histogram")
 
+    tables, quarantine = sorted_lines(tables, cfg, f"{out}/lines-{uuid.uuid4().hex}")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        pending = [pool.submit(quarantine)]
+        pending = [pool.submit(sinks.write_parquet, quarantine, f"{out}/quarantine")]
         daily = persisted(daily_with_cumulative(build_panel(tables, cfg), cfg), "daily")
         attributes = persisted(scan_attributes(tables.region_stats), "attributes")
         pending += [

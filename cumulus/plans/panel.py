@@ -22,6 +22,8 @@ pre-aggregated rows instead of one per source plus a key check.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from cumulus.config import ALL_STATES, MEASURES, PanelConfig
 from cumulus.functions.names import canonical_country
 from cumulus.operators.increments import cumulative_to_daily
 from cumulus.operators.rollup import sum_by_keys
-from cumulus.sources.reports import scan_global_reports, scan_us_reports
+from cumulus.sources.reports import quarantined_lines, report_lines, scan_global_reports, scan_us_reports, valid_counts
 from cumulus.sources.tables import FeedTables
 
 KEYS = ("country", "state", "date")
@@ -107,6 +109,25 @@ def tagged_source_rows(tables: FeedTables, cfg: PanelConfig, countries=None) ->
     return rows.filter(F.col("country").isNotNull() & F.col("state").isNotNull())
 
 
+def sorted_lines(tables: FeedTables, cfg: PanelConfig, folder: str) -> tuple[FeedTables, DataFrame]:
+    """Read both feeds once and store the lines that the panel needs apart from those with unreadable counts.
+
+    Returns the tables to build the panel from, and the quarantined lines with their file and the reason.
+    Both read the copies in ``folder``, the file catalogue included, so a file that lands later
+    changes neither.
+    """
+    spark = tables.report_files.sparkSession
+    wanted = {"global_reports": raw_names_for(cfg.countries, cfg.country_aliases), "us_reports": list(cfg.countries)}
+    tables.report_files.write.parquet(f"{folder}/report_files")
+    kept, aside = {"report_files": spark.read.parquet(f"{folder}/report_files")}, {}
+    for name, countries in wanted.items():
+        lines = getattr(tables, name).withColumn("valid", valid_counts())
+        lines.filter(~F.col("valid") | F.col("country_region").isin(countries)).write.partitionBy("valid").parquet(f"{folder}/{name}")
+        stored = spark.read.schema(lines.schema).parquet(f"{folder}/{name}")
+        kept[name], aside[name] = (stored.filter(F.col("valid") == ok).drop("valid") for ok in (True, False))
+    return replace(tables, **kept), quarantined_lines(report_lines(kept["report_files"], **aside))
+
+
 def _sums() -> list[Column]:
     return [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES]
 

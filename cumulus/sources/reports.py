@@ -46,7 +46,7 @@ US_KEPT_COLUMNS: tuple[str, ...] = ("province_state", "country_region", "confirm
 SCAN_COLUMNS: tuple[str, ...] = ("file_path", "date", "province_state", "country_region") + MEASURES
 
 
-def _valid_counts(measures: tuple[str, ...] = MEASURES) -> Column:
+def valid_counts(measures: tuple[str, ...] = MEASURES) -> Column:
     valid = F.lit(True)
     for m in measures:
         valid = valid & parse_count(F.col(m))[1]
@@ -67,7 +67,7 @@ def typed_global_lines(report_files: DataFrame, global_reports: DataFrame) -> Da
 
     ``active`` is only normalised for the comparison (``12.0`` equals ``12``).
     """
-    lines = global_reports.filter(_valid_counts())
+    lines = global_reports.filter(valid_counts())
     active_value, active_valid = parse_count(F.col("active"))
     typed = _dated_lines(report_files, lines, "global").select(
         "file_path",
@@ -96,7 +96,7 @@ def scan_global_reports(report_files: DataFrame, global_reports: DataFrame, extr
 
 def scan_us_reports(report_files: DataFrame, us_reports: DataFrame) -> DataFrame:
     """US-feed state, country and counts stamped with the report date, repeats within a file removed."""
-    lines = us_reports.select("file_path", *US_KEPT_COLUMNS).filter(_valid_counts())
+    lines = us_reports.select("file_path", *US_KEPT_COLUMNS).filter(valid_counts())
     typed = _dated_lines(report_files, lines, "us").select(
         "file_path", "date", "province_state", "country_region", *[_parsed(m) for m in MEASURES]
     )

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from cumulus import jobs
 from cumulus.config import DEFAULT
 from cumulus.plans import merge as M
-from cumulus.plans.panel import build_panel
+from cumulus.plans.panel import build_panel, sorted_lines
+from cumulus.sources import reports as R
 from cumulus.sources import sinks
 from cumulus.sources.tables import FeedTables
 from tests.conftest import duck, rows_of, sql_rows
@@ -155,3 +156,12 @@ def test_daily_plan_has_one_window_and_no_python(spark, data_root):
 def test_attribute_join_is_broadcast(spark, data_root):
     plan = _plan(jobs.state_profile(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_panel_and_quarantine_come_from_one_read_of_each_feed(spark, data_dir, tmp_path):
+    t = FeedTables.load(spark, data_dir)
+    tables, quarantine = sorted_lines(t, DEFAULT, str(tmp_path / "lines"))
+    assert rows_of(build_panel(tables, DEFAULT)) == rows_of(build_panel(t, DEFAULT))
+    assert rows_of(quarantine) == rows_of(R.quarantined_lines(R.report_lines(t.report_files, t.global_reports, t.us_reports)))
+    for df in (build_panel(tables, DEFAULT), quarantine):
+        assert all(str(tmp_path) in f for f in df.inputFiles())
