@@ -34,6 +34,7 @@ REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 1 << 30
 BLOCK_LINES = 1000
 OPEN_FILES = 64
+READ_BYTES = 64 << 20
 
 
 def capture_key(url: str | None) -> str:
@@ -134,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
 def _write_index(folder: str) -> Callable:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _open_folder(folder)
-        name, lines, directory = f"{uuid.uuid4().hex}.index.gz", [], []
+        name, lines, directory, archived = f"{uuid.uuid4().hex}.index.gz", [], [], 0
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
         first = next(rows, None)
         if first is None:
@@ -152,10 +153,11 @@ def _write_index(folder: str) -> Callable:
                 if len(lines) >= BLOCK_LINES and row[:2] != lines[-1][:2]:
                     flush()
                 lines.append(row)
+                archived += row[4]
             flush()
             at, packed = out.tell(), _pack(directory)
             out.write(packed)
-        yield _table(["key", "id", "file", "start", "length"], [[v] for v in (first[0], first[1], name, at, len(packed))])
+        yield _table(["key", "id", "file", "start", "length", "archived"], [[v] for v in (first[0], first[1], name, at, len(packed), archived)])
 
     return write
 
@@ -172,10 +174,10 @@ def write_index(places: DataFrame, folder: str) -> DataFrame:
     """Write the index of ``places``, sorted over all its files, into ``folder``.
 
     Every index file ends with the directory of its blocks. Returned is one row per index file: the
-    key and id it starts with, and where its directory lies.
+    key and id it starts with, where its directory lies, and the bytes of the records it lists.
     """
     ordered = places.select("key", "id", "file", "start", "length").repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    return ordered.mapInArrow(_write_index(folder), "key string, id bigint, file string, start bigint, length bigint").checkpoint()
+    return ordered.mapInArrow(_write_index(folder), "key string, id bigint, file string, start bigint, length bigint, archived bigint").checkpoint()
 
 
 class _Reader:
@@ -215,7 +217,7 @@ def _read_records(folder: str, top: list[tuple]) -> Callable:
                     if inside < 0:
                         continue
                     if inside != index:
-                        index, directory, block = inside, _unpack(reader.read(*top[inside][2:])), None
+                        index, directory, block = inside, _unpack(reader.read(*top[inside][2:5])), None
                         bounds = [_rank(line) for line in directory]
                     number = bisect_right(bounds, rank) - 1
                     if number != block:
@@ -252,7 +254,10 @@ def read_records(wanted: DataFrame, index: DataFrame, folder: str) -> DataFrame:
     ``payload_digest`` of the whole content, and ``refers_to``. Captures that the index doesn't hold
     are left out. ``index`` is what ``write_index`` returned, a row per index file and so per task
     that wrote one, and goes to every task; directories are read only where their range is wanted.
+    Captures are tiny next to their records, so tasks are counted by the archives' bytes: one for every
+    ``READ_BYTES``, and at least one per core.
     """
     top = [tuple(row) for row in index.orderBy("key", "id").toLocalIterator()]
-    ordered = wanted.select("key", "id").distinct().repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    tasks = max(wanted.sparkSession.sparkContext.defaultParallelism, sum(row[5] for row in top) // READ_BYTES)
+    ordered = wanted.select("key", "id").distinct().repartitionByRange(tasks, "key", "id").sortWithinPartitions("key", "id")
     return ordered.mapInArrow(_read_records(folder, top), "id bigint, url string, record_type string, payload binary, payload_bytes bigint, payload_digest string, refers_to bigint")

@@ -4,6 +4,8 @@ A passage of ``m`` characters that occurs with at most ``e`` edits shares at lea
 ``m - q + 1 - q * e`` of its q-grams with the document, all of them on ``e + 1`` neighbouring
 diagonals (document position minus passage position). Shared q-grams are counted per passage in
 overlapping bands of diagonals; only regions that reach the bound are aligned, within the band.
+Passages too short for this bound use shorter q-grams, and those that allow no edit and are shorter
+than a q-gram are searched as they are.
 
 The benchmark is a query set that is held against all documents. It is collected in blocks of
 ``BLOCK_CHARS`` characters, and each block makes one pass over the documents.
@@ -14,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from cumulus.llm.arrow import BATCH_ROWS
 
 GRAM = 8
+SHORT_GRAM = 4
 EDITS_PERCENT = 10
 BLOCK_CHARS = 4_000_000
 _FILTER_BITS = 20
@@ -32,20 +36,25 @@ def normal(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
-def _gram_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of a text and a hash of every run of ``GRAM`` characters."""
+def _gram_codes(text: str, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a text and a hash of every run of ``gram`` characters, a power of two."""
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     codes, size = chars, 1
-    while size < GRAM:
+    while size < gram:
         codes = codes[:-size] * np.uint32(pow(0x9E3779B1, size, 1 << 32)) + codes[size:]
         size *= 2
     return chars, codes ^ (codes >> np.uint32(15))
 
 
+def allowed_edits(passage: str) -> int:
+    return len(passage) * EDITS_PERCENT // 100
+
+
 @dataclass
 class Passages:
     """Passages to look for, with their q-grams sorted for lookup."""
 
+    gram: int
     ids: list
     texts: list[str]
     edits: np.ndarray
@@ -56,17 +65,16 @@ class Passages:
     present: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[object, str]]) -> Passages:
-        """Prepare ``items`` of (id, normal text), each of at least ``GRAM`` characters."""
-        lengths = np.array([len(t) for _, t in items])
-        grams = lengths - GRAM + 1
-        edits = np.minimum(lengths * EDITS_PERCENT // 100, (grams - 1) // GRAM)
-        codes = np.concatenate([_gram_codes(t)[1] for _, t in items])
+    def of(cls, items: list[tuple[object, str]], gram: int = GRAM) -> Passages:
+        """Prepare ``items`` of (id, normal text), each long enough for ``gram``."""
+        edits = np.array([allowed_edits(t) for _, t in items])
+        grams = np.array([len(t) for _, t in items]) - gram + 1
+        codes = np.concatenate([_gram_codes(t, gram)[1] for _, t in items])
         order = np.argsort(codes, kind="stable")
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[codes >> np.uint32(32 - _FILTER_BITS)] = True
         at = np.concatenate([np.arange(n) for n in grams])
-        return cls([i for i, _ in items], [t for _, t in items], edits, grams - GRAM * edits, codes[order], np.repeat(np.arange(len(items)), grams)[order], at[order], present)
+        return cls(gram, [i for i, _ in items], [t for _, t in items], edits, grams - gram * edits, codes[order], np.repeat(np.arange(len(items)), grams)[order], at[order], present)
 
     def regions(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """(passage, first diagonal) of every band in which a document shares enough q-grams."""
@@ -91,11 +99,46 @@ class Passages:
         following = np.searchsorted(keys, keys + 1)
         joined = (following < len(keys)) & (keys[np.minimum(following, len(keys) - 1)] == keys + 1)
         both = shared + np.where(joined, shared[np.minimum(following, len(keys) - 1)], 0)
-        found = keys[both >= self.needed[keys >> 40]].tolist()
+        found = keys[both >= self.needed[keys >> 40]]
+        if not len(found):
+            return []
         # A text may repeat a q-gram, but every q-gram of the passage counts once.
-        found = [k for k in found if len(np.unique(position[(bands == k) | (bands == k + 1)])) >= self.needed[k >> 40]]
+        longest, distinct = int(position.max()) + 1, []
+        for band in (bands, bands - 1):
+            place = np.minimum(np.searchsorted(found, band), len(found) - 1)
+            inside = found[place] == band
+            distinct.append(place[inside] * longest + position[inside])
+        once = np.bincount(np.unique(np.concatenate(distinct)) // longest, minlength=len(found))
+        found = found[once >= self.needed[found >> 40]].tolist()
         return [(k >> 40, ((k & ((1 << 40) - 1)) + lowest) * (int(self.edits[k >> 40]) + 1)) for k in found]
 
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        return _find(text, self)
+
+
+class ShortPassages:
+    """Passages shorter than any q-gram, which are found only as they are."""
+
+    def __init__(self, items: list[tuple[object, str]]):
+        self.ids = [i for i, _ in items]
+        self.words = ahocorasick.Automaton()
+        for which, (_, text) in enumerate(items):
+            self.words.add_word(text, (which, len(text)))
+        self.words.make_automaton()
+
+    def find(self, text: str) -> Iterator[tuple[int, int, int, int]]:
+        for last, (which, length) in self.words.iter(text):
+            yield which, last + 1 - length, last + 1, 0
+
+
+def prepared(items: list[tuple[object, str]]) -> list[Passages | ShortPassages]:
+    """``items`` of (id, normal text) ready for search, each with the longest q-grams that lose no match."""
+    groups: dict[int, list] = {GRAM: [], SHORT_GRAM: [], 0: []}
+    for item in items:
+        length, edits = len(item[1]), allowed_edits(item[1])
+        groups[next((q for q in (GRAM, SHORT_GRAM) if length - q + 1 - q * edits > 0), 0)].append(item)
+    return [Passages.of(group, gram) if gram else ShortPassages(group) for gram, group in groups.items() if group]
+
 
 def align(passage: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple[int, int]:
     """(edits, end): the cheapest alignment of a whole passage to some part of ``text``.
@@ -120,9 +163,9 @@ def align(passage: np.ndarray, text: np.ndarray, start: int, band: int) -> tuple
 
 def _find(text: str, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
     """(passage, start, end, edits) of every passage in a normal text, one per place."""
-    if len(text) < GRAM:
+    if len(text) < passages.gram:
         return
-    chars, codes = _gram_codes(text)
+    chars, codes = _gram_codes(text, passages.gram)
     ends: dict[int, int] = {}
     for which, diagonal in passages.regions(codes):
         wanted, allowed = passages.texts[which], int(passages.edits[which])
@@ -147,26 +190,24 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     Returns ``id``, ``item_id``, ``start_char`` and ``end_char`` (approximate where there are edits)
     in the lower-cased text with single spaces, and ``edits``. Both sides are compared in that form.
 
-    Benchmark texts that are null or shorter than ``GRAM`` characters say too little and are not
-    looked for. Equal benchmark texts are reported under the smallest id. Null and empty documents
+    Benchmark texts that are null or blank are not looked for. All others are, also inside of words, so
+    leave out of ``benchmark`` what is too short to tell anything. Texts that are equal in the compared
+    form are reported under the smallest id. Null and empty documents
     hold nothing; repeated document rows each report their own places. An empty benchmark gives an
     empty table. Other columns of either table are not read.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    wanted = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).filter("text is not null")
+    compared = F.udf(normal, "string")(F.col(item_text))
+    wanted = benchmark.select(F.col(item).alias("item"), compared.alias("text")).filter("text != ''").groupBy("text").agg(F.min("item").alias("item"))
     kinds = [f.dataType.simpleString() for f in (rows.schema["id"], wanted.schema["item"])]
     schema = f"id {kinds[0]}, item_id {kinds[1]}, start_char int, end_char int, edits int"
     blocks = 1 + int(wanted.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]) // BLOCK_CHARS
     found = spark.createDataFrame([], schema)
     for block in range(blocks):
-        least: dict[str, object] = {}
-        for row in wanted.filter(F.pmod(F.xxhash64(F.lower("text")), F.lit(blocks)) == block).toLocalIterator():
-            key = normal(row["text"])
-            if len(key) >= GRAM and (key not in least or (row["item"] is not None and (least[key] is None or row["item"] < least[key]))):
-                least[key] = row["item"]
-        if least:
-            held = spark.sparkContext.broadcast(Passages.of([(i, t) for t, i in least.items()]))
+        items = [(row["item"], row["text"]) for row in wanted.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toLocalIterator()]
+        if items:
+            held = spark.sparkContext.broadcast(prepared(items))
             found = found.union(rows.mapInArrow(_search(held, wanted.schema["item"].dataType), schema))
     return found.withColumnRenamed("id", id)
 
@@ -181,11 +222,11 @@ def _search(held, item_type):
         for whole in batches:
             for top in range(0, whole.num_rows, BATCH_ROWS):
                 batch = whole.slice(top, BATCH_ROWS)
-                hits = [(at, *hit) for at, value in enumerate(batch.column("text")) for hit in _find(normal(value.as_py()), held.value)]
+                texts = [normal(value.as_py()) for value in batch.column("text")]
+                hits = [(at, group.ids[which], *place) for at, text in enumerate(texts) for group in held.value for which, *place in group.find(text)]
                 if hits:
-                    at, which, start, end, edits = zip(*hits, strict=True)
-                    items = pa.array([held.value.ids[w] for w in which], kind)
+                    at, items, start, end, edits = zip(*hits, strict=True)
                     places = [pa.array(x, pa.int32()) for x in (start, end, edits)]
-                    yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), items, *places], ["id", "item_id", "start_char", "end_char", "edits"])
+                    yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(at)), pa.array(items, kind), *places], ["id", "item_id", "start_char", "end_char", "edits"])
 
     return search

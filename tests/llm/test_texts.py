@@ -131,6 +131,38 @@ def test_a_text_may_begin_with_an_edited_benchmark_passage():
     assert not list(decontaminate._find(item[40:] + " and more", passages))
 
 
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between a passage and the part of a text that is most like it, by the plain full table."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(passage, 1):
+        above, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(above[j - 1] + (char != other), above[j] + 1, row[-1] + 1))
+    return min(row)
+
+
+def test_benchmark_passages_of_all_lengths_match_plain_search(spark, monkeypatch):
+    rng = random.Random(8)
+    # Made up for the test: passages of random letters, damaged on purpose in the documents.
+    items = [(n, "".join(rng.choices("abcdefgh", k=n))) for n in [1, 3, *range(5, 61)]]
+    docs = []
+    for n, item in items[1:]:
+        for _ in range(3):
+            damaged = list(item)
+            for _ in range(rng.randint(0, n // 10 + 1)):
+                damaged[rng.randrange(n)] = rng.choice(["", "x", "yz", "a"])
+            docs.append((len(docs), "".join([*rng.choices("stuvw", k=rng.randint(0, 30)), *damaged, *rng.choices("stuvw", k=rng.randint(0, 30))])))
+    wanted = {(d, n) for d, text in docs for n, item in items if fewest_edits(item, text) <= n // 10}
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    spaced = [(100 + n, f" {text.upper()}\t") for n, text in items]
+    benchmark = spark.createDataFrame([*items, *spaced, (0, None), (-1, " ")], "item_id bigint, text string")
+    for chars in (decontaminate.BLOCK_CHARS, 500):
+        monkeypatch.setattr(decontaminate, "BLOCK_CHARS", chars)
+        found = decontaminate.benchmark_passages(table, benchmark).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == wanted
+        assert all(r.edits <= r.item_id // 10 for r in found)
+
+
 def test_counts_of_documents(spark):
     text = "a b c a b c\n# x%\n\n# x%\ndé"
     (row,) = rules.judge_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), fit_trees(np.zeros((0, 10)), np.zeros(0), np.zeros(10))).collect()
