@@ -21,6 +21,7 @@ from cumulus.plans import analysis as A
 from cumulus.plans import audits as U
 from cumulus.plans import batch as B
 from cumulus.plans import counties as N
+from cumulus.plans import curves as V
 from cumulus.plans import merge as M
 from cumulus.plans import outlook as O
 from cumulus.plans import panel as P
@@ -221,6 +222,16 @@ def regional_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.regional_hotspots(_tables(spark, data_dir))
 
 
+def county_dropout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """US state totals in which counties keep their last known counts on days they are missing."""
+    return N.county_dropout_repair(_tables(spark, data_dir))
+
+
+def incidence_by_county_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly cases and deaths per 100,000 people in small and large US counties."""
+    return N.incidence_by_county_size(_tables(spark, data_dir))
+
+
 def us_test_positivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly share of new tests that were positive, per US state."""
     return O.weekly_positivity(_tables(spark, data_dir))
@@ -306,6 +317,16 @@ def weekly_state_totals(spark: SparkSession, data_dir: str, cfg: PanelConfig = D
     return S.weekly_totals(daily_with_cumulative(spark, data_dir, cfg), ("country", "state"), with_days=True)
 
 
+def trend_phases(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Phases of steady growth or decline of every state's weekly cases."""
+    return V.trend_phases(weekly_state_totals(spark, data_dir, cfg), cfg)
+
+
+def suspect_days(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """Daily values that don't fit the days around them, per state and per country."""
+    return V.suspect_days(daily_with_cumulative(spark, data_dir, cfg), cfg)
+
+
 def peak_day_per_state(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """The day of each series' largest daily increase in cases."""
     return S.peak_day(daily_with_cumulative(spark, data_dir, cfg))

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cumulus.sources.catalogue import layout_check
+from cumulus.functions.dates import week_start
+from cumulus.operators.increments import cumulative_to_daily, series_window
+from cumulus.sources.catalogue import checked_report_files, layout_check
 from cumulus.sources.reports import scan_global_reports
 from cumulus.sources.tables import FeedTables
 
 COUNTY = ("country", "state", "admin2")
 EARTH_KM = 6371.0
+COUNTS = ("confirmed", "deaths")
+SIZE_LIMITS = ((50_000, "under 50k"), (250_000, "50k to 250k"), (1_000_000, "250k to 1m"))
+LARGEST_SIZE = "1m and over"
 
 
 def county_state_gap(tables: FeedTables, country: str = "US") -> DataFrame:
@@ -82,3 +87,79 @@ def regional_hotspots(tables: FeedTables, days: int = 7, within_km: float = 100.
         .agg(F.sum("n").alias("n_counties"), F.sum("new").alias("area_confirmed"))
     )
     return counties.join(areas, ["lat", "long_"], "left").select(*COUNTY, "lat", "long_", "new_confirmed", "n_counties", "area_confirmed")
+
+
+def _county_lines(tables: FeedTables, country: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Lines of a country's counties, repeats within a file removed."""
+    lines = tables.global_reports.filter((F.col("country_region") == country) & F.col("province_state").isNotNull() & F.col("admin2").isNotNull())
+    scan = scan_global_reports(tables.report_files, lines, extra=("admin2", *extra))
+    return scan.withColumnsRenamed({"country_region": "country", "province_state": "state"})
+
+
+def county_dropout_repair(tables: FeedTables, country: str = "US") -> DataFrame:
+    """State totals of county counts, with each county's last known count on days it is missing.
+
+    A county counts from its first to its last line, on every day the feed has a file. Without the repair
+    one missing line looks like a fall of the state's total and a jump on the next day.
+    """
+    counties = (
+        _county_lines(tables, country)
+        .groupBy(F.trim("state").alias("state"), F.trim("admin2").alias("county"), "date")
+        .agg(*[F.sum(m).alias(m) for m in COUNTS])
+    )
+    w = series_window(("state", "county"))
+    known = counties.select(
+        "*",
+        *[F.coalesce(F.last(m, ignorenulls=True).over(w), F.lit(0)).alias(f"known_{m}") for m in COUNTS],
+        F.coalesce(F.date_sub(F.lead("date").over(w), 1), "date").alias("until"),
+    )
+    # Each line stands for the days up to the county's next one; its own counts hold on its day only.
+    days = known.select("*", F.explode(F.sequence("date", "until")).alias("day"))
+    own = F.col("day") == F.col("date")
+    with_file = checked_report_files(tables.report_files, "global").select(F.col("report_date").alias("day")).distinct()
+    missing = ~own | F.col("confirmed").isNull() | F.col("deaths").isNull()
+    return (
+        days.join(with_file, "day", "left_semi")
+        .groupBy("state", F.col("day").alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("n_counties"),
+            F.count_if(missing).alias("n_filled"),
+            *[F.coalesce(F.sum(F.when(own, F.col(m))), F.lit(0)).cast("bigint").alias(f"reported_{m}") for m in COUNTS],
+            *[F.sum(f"known_{m}").cast("bigint").alias(m) for m in COUNTS],
+        )
+    )
+
+
+def incidence_by_county_size(tables: FeedTables, country: str = "US") -> DataFrame:
+    """Weekly new cases and deaths per 100,000 people, in counties grouped by population.
+
+    The feed reports cases per 100,000 people beside cases, which gives each county's population; the
+    latest day on which all its lines carry both is used. Counties without such a day are left out, as
+    is every county's first day, which holds all cases until then.
+    """
+    rate = F.col("incident_rate")
+    usable = F.coalesce((F.col("confirmed") > 0) & (rate > 0) & (rate < float("inf")), F.lit(False))
+    people = F.when(F.every(usable), F.sum(F.when(usable, F.col("confirmed") / rate * 100000)))
+    totals = (
+        _county_lines(tables, country, ("incident_rate",))
+        .groupBy(*COUNTY, "date")
+        .agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(m) for m in COUNTS], people.alias("people"))
+    )
+    county = Window.partitionBy(*COUNTY)
+    latest = F.max_by("people", F.when(F.col("people").isNotNull(), F.col("date"))).over(county)
+    daily = cumulative_to_daily(totals, COUNTY, measures=COUNTS, carried=("people",)).select(
+        *COUNTY, "date", *COUNTS, latest.alias("population"), F.min("date").over(county).alias("first_date")
+    )
+    size = F.lit(LARGEST_SIZE)
+    for limit, name in reversed(SIZE_LIMITS):
+        size = F.when(F.col("population") < limit, name).otherwise(size)
+    weeks = (
+        daily.filter("date > first_date and population is not null")
+        .groupBy(*COUNTY, "population", week_start(F.col("date")).alias("week_start"))
+        .agg(*[F.sum(m).alias(m) for m in COUNTS])
+    )
+    return (
+        weeks.groupBy(size.alias("size_class"), "week_start")
+        .agg(F.count(F.lit(1)).alias("n_counties"), F.sum("population").alias("population"), *[F.sum(m).cast("bigint").alias(f"new_{m}") for m in COUNTS])
+        .select("*", *[(F.col(f"new_{m}") / F.col("population") * 100000).alias(f"{m}_per_100k") for m in COUNTS])
+    )

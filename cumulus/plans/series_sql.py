@@ -371,3 +371,71 @@ PANEL_KEY_CHECK_SQL = _with(
        WHERE country IN ('US', 'China', 'India') GROUP BY 1, 2, 3 HAVING COUNT(*) > 1"""
 )
 
+
+SUSPECT_DAYS_SQL = _with(
+    """, judged AS (
+         SELECT 'state' AS level, country, state, date, confirmed, deaths, recovered FROM kept_daily
+         UNION ALL
+         SELECT 'country', country, 'All', date, SUM(confirmed), SUM(deaths), SUM(recovered) FROM kept_daily GROUP BY country, date
+       ),
+       long AS (UNPIVOT judged ON confirmed, deaths, recovered INTO NAME measure VALUE value),
+       pairs AS (
+         SELECT a.*, b.value AS near
+         FROM long a JOIN long b ON a.level = b.level AND a.country = b.country AND a.state = b.state AND a.measure = b.measure
+          AND b.date BETWEEN a.date - 7 AND a.date + 7 AND b.date <> a.date
+       ),
+       middles AS (
+         SELECT level, country, state, date, measure, MEDIAN(near) AS expected
+         FROM pairs GROUP BY ALL HAVING COUNT(*) >= 7
+       ),
+       spreads AS (
+         SELECT level, country, state, date, measure, value, expected, GREATEST(MEDIAN(ABS(near - expected)), 1) AS spread
+         FROM pairs JOIN middles USING (level, country, state, date, measure) GROUP BY ALL
+       )
+       SELECT level, country, state, date, measure, CAST(value AS BIGINT), expected, spread
+       FROM spreads WHERE ABS(value - expected) > 10 * spread"""
+)
+
+US_COUNTY_CTE = """, us AS (
+         SELECT * FROM g_typed WHERE country_region = 'US' AND province_state IS NOT NULL AND admin2 IS NOT NULL
+       )"""
+
+COUNTY_DROPOUT_REPAIR_SQL = _with(
+    US_COUNTY_CTE + """, counts AS (
+         SELECT TRIM(province_state, ' ') AS state, TRIM(admin2, ' ') AS county, date, SUM(confirmed) AS c, SUM(deaths) AS d
+         FROM us GROUP BY 1, 2, 3
+       ),
+       spans AS (SELECT state, county, MIN(date) AS lo, MAX(date) AS hi FROM counts GROUP BY 1, 2),
+       days AS (SELECT DISTINCT date AS day FROM files WHERE feed = 'global' AND date IS NOT NULL),
+       filled AS (
+         SELECT s.state, day, c, d, COALESCE(LAST_VALUE(c IGNORE NULLS) OVER w, 0) AS known_c, COALESCE(LAST_VALUE(d IGNORE NULLS) OVER w, 0) AS known_d
+         FROM spans s JOIN days ON day BETWEEN lo AND hi
+         LEFT JOIN counts k ON k.state = s.state AND k.county = s.county AND k.date = day
+         WINDOW w AS (PARTITION BY s.state, s.county ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+       )
+       SELECT state, day, COUNT(*), COUNT(*) FILTER (c IS NULL OR d IS NULL), CAST(COALESCE(SUM(c), 0) AS BIGINT),
+              CAST(COALESCE(SUM(d), 0) AS BIGINT), CAST(SUM(known_c) AS BIGINT), CAST(SUM(known_d) AS BIGINT)
+       FROM filled GROUP BY 1, 2"""
+)
+
+INCIDENCE_BY_COUNTY_SIZE_SQL = _with(
+    US_COUNTY_CTE + """, totals AS (
+         SELECT province_state AS state, admin2, date, COALESCE(SUM(confirmed), 0) AS c, COALESCE(SUM(deaths), 0) AS d,
+                BOOL_AND(COALESCE(confirmed > 0 AND incident_rate > 0 AND isfinite(incident_rate), FALSE)) AS usable,
+                SUM(CASE WHEN incident_rate > 0 THEN confirmed / incident_rate * 100000 END) AS people
+         FROM us GROUP BY 1, 2, 3
+       ),
+       sizes AS (SELECT state, admin2, ARG_MAX(people, date) AS people FROM totals WHERE usable GROUP BY 1, 2),
+       steps AS (
+         SELECT state, admin2, date, c - LAG(c) OVER w AS c, d - LAG(d) OVER w AS d, ROW_NUMBER() OVER w AS nth
+         FROM totals WINDOW w AS (PARTITION BY state, admin2 ORDER BY date)
+       ),
+       weeks AS (
+         SELECT state, admin2, people, CAST(date_trunc('week', date) AS DATE) AS week, SUM(c) AS c, SUM(d) AS d
+         FROM steps JOIN sizes USING (state, admin2) WHERE nth > 1 GROUP BY ALL
+       )
+       SELECT CASE WHEN people < 50000 THEN 'under 50k' WHEN people < 250000 THEN '50k to 250k' WHEN people < 1000000 THEN '250k to 1m'
+                   ELSE '1m and over' END, week, COUNT(*), SUM(people), CAST(SUM(c) AS BIGINT), CAST(SUM(d) AS BIGINT),
+              SUM(c) / SUM(people) * 100000, SUM(d) / SUM(people) * 100000
+       FROM weeks GROUP BY 1, 2"""
+)

@@ -42,6 +42,9 @@ CASES = [
     ("feed_landing_delay", S.FEED_LANDING_DELAY_SQL),
     ("active_cases", S.ACTIVE_CASES_SQL),
     ("state_share_of_country", S.STATE_SHARE_OF_COUNTRY_SQL),
+    ("suspect_days", S.SUSPECT_DAYS_SQL),
+    ("county_dropout_repair", S.COUNTY_DROPOUT_REPAIR_SQL),
+    ("incidence_by_county_size", S.INCIDENCE_BY_COUNTY_SIZE_SQL),
     ("scan_attributes", S.SCAN_ATTRIBUTES_SQL),
     ("panel_key_check", S.PANEL_KEY_CHECK_SQL),
 ]
