@@ -192,13 +192,13 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
 
     Benchmark texts that are null or blank are not looked for. All others are, also inside of words, so
     leave out of ``benchmark`` what is too short to tell anything. Texts that are equal in the compared
-    form are reported under the smallest id. Null and empty documents
-    hold nothing; repeated document rows each report their own places. An empty benchmark gives an
-    empty table. Other columns of either table are not read.
+    form are reported under the smallest id. Null and empty documents hold nothing; repeated document
+    rows each report their own places. An empty benchmark gives an empty table. Other columns of either
+    table are not read.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    compared = F.udf(normal, "string")(F.col(item_text))
+    compared = F.udf(normal, "string", useArrow=True)(F.col(item_text))
     wanted = benchmark.select(F.col(item).alias("item"), compared.alias("text")).filter("text != ''").groupBy("text").agg(F.min("item").alias("item"))
     kinds = [f.dataType.simpleString() for f in (rows.schema["id"], wanted.schema["item"])]
     schema = f"id {kinds[0]}, item_id {kinds[1]}, start_char int, end_char int, edits int"
