@@ -22,6 +22,7 @@ from cumulus.plans import audits as U
 from cumulus.plans import batch as B
 from cumulus.plans import counties as N
 from cumulus.plans import curves as V
+from cumulus.plans import history as H
 from cumulus.plans import merge as M
 from cumulus.plans import outlook as O
 from cumulus.plans import panel as P
@@ -495,6 +496,23 @@ def quarantine_replay(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEF
     return Q.replay_quarantine(spark, t, cfg, root)
 
 
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a fresh download, held as raw text in ``report_lines``, changes against the feed tables loaded earlier."""
+    return H.release_changes(_tables(spark, data_dir), FeedTables.from_lines(spark, data_dir))
+
+
+def daily_history(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, out_dir: str | None = None) -> DataFrame:
+    """Store every version of the daily table's rows with the period in which each was known; return them all."""
+    path = _out(spark, out_dir, "daily_history")
+    sinks.write_parquet(H.daily_history(_tables(spark, data_dir), cfg), path)
+    return spark.read.parquet(path)
+
+
+def daily_known_at(spark: SparkSession, history_dir: str, moment: dt.datetime) -> DataFrame:
+    """The daily table as it was known at ``moment``, from the folder that ``daily_history`` wrote."""
+    return H.known_at(spark.read.parquet(history_dir), moment)
+
+
 MERGE_CUTOFF = dt.datetime(2020, 12, 1)
 
 

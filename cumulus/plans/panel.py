@@ -44,11 +44,11 @@ def raw_names_for(countries, aliases) -> list[str]:
 
 
 def repaired_global_rows(scan: DataFrame, cfg: PanelConfig) -> DataFrame:
-    """Global scan rows with canonical countries and filled national states: ``date, country, state, counts``."""
+    """Global scan rows with canonical countries and filled national states: ``file_path, date, country, state, counts``."""
     country = canonical_country(F.col("country_region"), cfg.country_aliases)
     fill = country.isin(*cfg.fill_null_state_countries) & F.col("province_state").isNull()
     state = F.when(fill, F.lit(ALL_STATES)).otherwise(F.col("province_state"))
-    return scan.select("date", country.alias("country"), state.alias("state"), *MEASURES)
+    return scan.select("file_path", "date", country.alias("country"), state.alias("state"), *MEASURES)
 
 
 def tag_global_rows(repaired: DataFrame, cfg: PanelConfig) -> DataFrame:
@@ -63,12 +63,12 @@ def tag_global_rows(repaired: DataFrame, cfg: PanelConfig) -> DataFrame:
     national = detail & (F.col("date") <= F.lit(cfg.detail_national_until))
     source = F.when(~detail, F.lit("global")).when(early, F.lit("global_us_early"))
     state = F.when(national, F.lit(ALL_STATES)).otherwise(F.col("state"))
-    tagged = repaired.select("date", "country", state.alias("state"), *MEASURES, source.alias("source"))
+    tagged = repaired.select("file_path", "date", "country", state.alias("state"), *MEASURES, source.alias("source"))
     return tagged.filter(F.col("source").isNotNull())
 
 
 def _us_rows(us_scan: DataFrame) -> DataFrame:
-    return us_scan.select("date", F.col("country_region").alias("country"), F.col("province_state").alias("state"), *MEASURES)
+    return us_scan.select("file_path", "date", F.col("country_region").alias("country"), F.col("province_state").alias("state"), *MEASURES)
 
 
 def global_feed_states(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
@@ -128,14 +128,15 @@ def sorted_lines(tables: FeedTables, cfg: PanelConfig, folder: str) -> tuple[Fee
     return replace(tables, **kept), quarantined_lines(report_lines(kept["report_files"], **aside))
 
 
-def _sums() -> list[Column]:
+def count_sums() -> list[Column]:
+    """The sum of each count, 0 where all are missing."""
     return [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES]
 
 
 def splice_sources(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
     """Bag union of the three sources, each summed on its own, tagged by source, all countries."""
     rows = tagged_source_rows(tables, cfg)
-    return rows.groupBy("source", *KEYS).agg(*_sums()).select("source", *KEYS, *MEASURES)
+    return rows.groupBy("source", *KEYS).agg(*count_sums()).select("source", *KEYS, *MEASURES)
 
 
 def panel_key_check(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
@@ -161,7 +162,7 @@ def build_panel(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
     rows = tagged_source_rows(tables, cfg, countries=cfg.countries)
     code = F.array_position(F.array(*[F.lit(s) for s in SOURCES]), F.col("source")).cast("tinyint")
     coded = rows.withColumn("_code", code)
-    agg = coded.groupBy(*KEYS).agg(*_sums(), F.min("_code").alias("_first"), F.max("_code").alias("_last"))
+    agg = coded.groupBy(*KEYS).agg(*count_sums(), F.min("_code").alias("_first"), F.max("_code").alias("_last"))
     names = F.array(*[F.lit(s) for s in SOURCES])
     clash = F.col("_first") != F.col("_last")
     message = F.concat(
