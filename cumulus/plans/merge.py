@@ -20,11 +20,6 @@ from cumulus.sources.store import MonthStore
 from cumulus.sources.tables import FeedTables
 
 
-def with_files(tables: FeedTables, files: DataFrame) -> FeedTables:
-    """The same feed tables restricted to the catalogue rows of ``files``."""
-    return FeedTables(files, tables.global_reports, tables.us_reports, tables.region_stats)
-
-
 def files_of_dates(report_files: DataFrame, files: DataFrame) -> DataFrame:
     """All catalogued files that carry one of the report dates of ``files``.
 
@@ -37,12 +32,12 @@ def files_of_dates(report_files: DataFrame, files: DataFrame) -> DataFrame:
 
 def write_panel(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str, landed: Column) -> None:
     """Store the panel of the catalogued files matching ``landed`` under ``root``."""
-    _upsert_panel(spark, with_files(tables, tables.report_files.filter(landed)), cfg, root)
+    _upsert_panel(spark, tables.with_files(tables.report_files.filter(landed)), cfg, root)
 
 
 def merge_files(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str, new_files: DataFrame) -> None:
     """Upsert the panel rows of every report date carried by ``new_files`` into the stored panel."""
-    _upsert_panel(spark, with_files(tables, files_of_dates(tables.report_files, new_files)), cfg, root)
+    _upsert_panel(spark, tables.with_files(files_of_dates(tables.report_files, new_files)), cfg, root)
 
 
 def _upsert_panel(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, root: str) -> None:

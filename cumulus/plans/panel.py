@@ -22,6 +22,7 @@ pre-aggregated rows instead of one per source plus a key check.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -80,7 +81,9 @@ def global_feed_states(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
 
 def us_early_states(tables: FeedTables, cfg: PanelConfig) -> DataFrame:
     """Detail-country rows of the global feed for the early window, summed per (country, state, date)."""
-    lines = tables.global_reports.filter(F.col("country_region").isin(*raw_names_for([cfg.detail_country], cfg.country_aliases)))
+    days = (cfg.detail_early_end - cfg.detail_early_start).days
+    early = tables.of_dates(cfg.detail_early_start + dt.timedelta(day) for day in range(days + 1))
+    lines = early.global_reports.filter(F.col("country_region").isin(*raw_names_for([cfg.detail_country], cfg.country_aliases)))
     rows = tag_global_rows(repaired_global_rows(scan_global_reports(tables.report_files, lines), cfg), cfg)
     return sum_by_keys(rows.filter(F.col("source") == "global_us_early"), KEYS).select(*KEYS, *MEASURES)
 

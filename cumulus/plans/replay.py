@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cumulus.config import MEASURES, PanelConfig
 from cumulus.functions.counts import parse_count, repaired_token
 from cumulus.operators.joins import join_small
-from cumulus.plans.merge import files_of_dates, with_files
+from cumulus.plans.merge import files_of_dates
 from cumulus.plans.panel import KEYS, build_panel
 from cumulus.plans.stored import PANEL, update_panel
 from cumulus.session import shared_dir
@@ -63,7 +63,7 @@ def replay_quarantine(spark: SparkSession, tables: FeedTables, cfg: PanelConfig,
 
     store = MonthStore(spark, root)
     before = store.read(PANEL).select(*KEYS, *[F.col(m).alias(f"before_{m}") for m in MEASURES])
-    after = build_panel(with_files(whole, dated), cfg).select(*KEYS, *[F.col(m).alias(f"after_{m}") for m in MEASURES])
+    after = build_panel(whole.with_files(dated), cfg).select(*KEYS, *[F.col(m).alias(f"after_{m}") for m in MEASURES])
     differs = F.lit(False)
     for m in MEASURES:
         differs |= ~F.col(f"before_{m}").eqNullSafe(F.col(f"after_{m}"))

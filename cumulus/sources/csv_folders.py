@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cumulus.functions.dates import is_report_file, report_date_from_path
 from cumulus.operators.joins import join_small
-from cumulus.session import shared_dir
+from cumulus.session import fresh_dir
 from cumulus.sources.catalogue import BOM, header_width, layout_of
 
 READ_OPTIONS = {
@@ -121,20 +121,24 @@ def read_report_folder(spark: SparkSession, folder: str, feed: str) -> tuple[Dat
 
     Returns ``(catalogue, lines)`` shaped like the landed tables: the catalogue has ``file_path, feed,
     header, published_at`` (the file's modification time), the lines the landed columns of the feed and
-    the raw ``line``. The catalogue is stored first, so reading the lines scans the folder once. A file
-    without a recognisable header gets a null header, which ingest rejects naming the file.
+    the raw ``line``. A file without a recognisable header gets a null header, which ingest rejects
+    naming the file.
+
+    The text is read once, here, into a compressed copy that keeps headers apart from data lines. A line's
+    layout is only known from its file's header, and so headers are found without going through the data.
     """
-    shared_dir(spark)
     path = F.col("_metadata.file_path").alias("file_path")
     raw = spark.read.option("pathGlobFilter", "*.csv").text(folder).select(path, F.col("value").alias("line"))
-    is_header = F.col("line").rlike(HEADER_LINE)
-    headers = raw.filter(is_header).groupBy("file_path").agg(F.min("line").alias("header"))
+    copy = fresh_dir(spark, "report_text")
+    raw.withColumn("is_header", F.col("line").rlike(HEADER_LINE)).write.partitionBy("is_header").parquet(copy)
+    text = spark.read.schema("file_path string, line string, is_header boolean").parquet(copy)
+    headers = text.filter("is_header").groupBy("file_path").agg(F.min("line").alias("header"))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder).select(path, "modificationTime")
     catalogue = files.join(headers, "file_path", "left").select(
         "file_path", F.lit(feed).alias("feed"), "header", F.col("modificationTime").cast("timestamp_ntz").alias("published_at")
     )
     catalogue = catalogue.checkpoint()
-    return catalogue, parse_report_lines(catalogue, raw.filter(~is_header), feed)
+    return catalogue, parse_report_lines(catalogue, text.filter("not is_header").drop("is_header"), feed)
 
 
 ATTRIBUTE_SCHEMA = "country string, state string, population bigint, urban_pct double, rural_pct double, hdi double, gdp_ppp_bn double"

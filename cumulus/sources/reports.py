@@ -43,6 +43,9 @@ GLOBAL_LINE_COLUMNS: tuple[str, ...] = (
 # Columns of a US-feed line that its scan keeps.
 US_KEPT_COLUMNS: tuple[str, ...] = ("province_state", "country_region", "confirmed", "deaths", "recovered")
 
+# Month of the report date of a line's file, by which stored line tables are laid out.
+REPORT_MONTH = "report_month"
+
 SCAN_COLUMNS: tuple[str, ...] = ("file_path", "date", "province_state", "country_region") + MEASURES
 
 
@@ -108,7 +111,7 @@ def report_lines(report_files: DataFrame, global_reports: DataFrame, us_reports:
     files = report_files.filter(is_report_file(F.col("file_path"))).select("file_path", "feed")
     glob = join_small(global_reports, files.filter(F.col("feed") == "global"), "file_path")
     us = join_small(us_reports, files.filter(F.col("feed") == "us"), "file_path")
-    return glob.unionByName(us, allowMissingColumns=True)
+    return glob.unionByName(us, allowMissingColumns=True).drop(REPORT_MONTH)
 
 
 def invalid_count_tokens(lines: DataFrame) -> DataFrame:

@@ -36,7 +36,6 @@ from cumulus.config import PanelConfig
 from cumulus.functions.dates import is_report_file, report_date_from_path
 from cumulus.operators.joins import join_small
 from cumulus.plans.analysis import country_series
-from cumulus.plans.merge import with_files
 from cumulus.plans.panel import build_panel
 from cumulus.plans.stored import DAILY, update_panel
 from cumulus.session import shared_dir
@@ -97,7 +96,7 @@ def fold_batch(spark: SparkSession, tables: FeedTables, cfg: PanelConfig, where:
         store = MonthStore(spark, where.root)
         store.upsert(FILES, batch.filter(is_report_file(F.col("file_path"))).withColumn("date", report_date_from_path(F.col("file_path"))))
         dated = store.read(FILES, months_of(dates)).filter(F.col("date").isin(dates)).drop("date")
-        scoped = _lines_of(with_files(tables, dated), dated)
+        scoped = _lines_of(tables.with_files(dated), dated)
 
         lines = report_lines(batch, scoped.global_reports, scoped.us_reports)
         quarantine = quarantined_lines(lines).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cumulus import jobs
 from cumulus.config import DEFAULT
 from cumulus.plans import history
-from cumulus.plans.merge import with_files
 from cumulus.plans.panel import build_panel, daily_with_cumulative
 from cumulus.session import fresh_dir
 from cumulus.sources.tables import FeedTables
@@ -60,7 +59,7 @@ def test_the_stored_history_gives_the_table_of_any_moment(spark, data_dir):
     tables = FeedTables.load(spark, data_dir)
     late = versions.filter("known_to is not null").agg(F.min("known_to"), F.max("known_to")).first()
     for moment in late:
-        landed = with_files(tables, tables.report_files.filter(F.col("published_at") <= F.lit(moment)))
+        landed = tables.with_files(tables.report_files.filter(F.col("published_at") <= F.lit(moment)))
         want = daily_with_cumulative(build_panel(landed, DEFAULT), DEFAULT)
         assert rows_of(jobs.daily_known_at(spark, out, moment)) == rows_of(want)
 

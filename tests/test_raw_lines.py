@@ -1,14 +1,17 @@
 """Jobs on raw report lines, counties and forecasts, on small made-up feeds with results worked out by hand."""
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cumulus.config import DEFAULT
-from cumulus.plans import counties, outlook, replay
+from cumulus.plans import counties, outlook
+from cumulus.plans import replay as quarantine
 from cumulus.plans.merge import read_panel
+from cumulus.plans.panel import build_panel, us_early_states, us_feed_states
 from cumulus.plans.stored import DAILY
 from cumulus.session import fresh_dir
 from cumulus.sources.csv_folders import read_report_folder
@@ -48,8 +51,8 @@ def tables(spark):
 
 def test_replay_puts_repairable_lines_back_once(spark, tables):
     root = fresh_dir(spark, "replay")
-    replay.write_stores(tables, DEFAULT, root)
-    got = {tuple(r) for r in replay.replay_quarantine(spark, tables, DEFAULT, root).collect()}
+    quarantine.write_stores(tables, DEFAULT, root)
+    got = {tuple(r) for r in quarantine.replay_quarantine(spark, tables, DEFAULT, root).collect()}
     first, second = dt.date(2020, 2, 1), dt.date(2020, 2, 2)
     assert got == {
         ("China", "Hubei", first, 6, 0, 0, 1210, 1, 0),
@@ -60,7 +63,7 @@ def test_replay_puts_repairable_lines_back_once(spark, tables):
     kept = {r.line for r in spark.read.parquet(f"{root}/quarantine").collect()}
     assert kept == {"Hubei,Mainland China,x,-,9,9", "Utah,US,x,,,1.5,0,,,,,90"}
     before = read_panel(spark, root).count()
-    assert replay.replay_quarantine(spark, tables, DEFAULT, root).count() == 0
+    assert quarantine.replay_quarantine(spark, tables, DEFAULT, root).count() == 0
     assert read_panel(spark, root).count() == before
 
 
@@ -88,7 +91,27 @@ def test_folders_are_scanned_once_and_keep_wide_headers(spark, tmp_path):
     catalogue, lines = read_report_folder(spark, str(tmp_path), "us")
     assert [r.header for r in catalogue.collect()] == [wide]
     assert [(r.province_state, r.confirmed, r.deaths, r.recovered) for r in lines.collect()] == [("Ohio", "100", "1", "2")]
-    assert lines._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 1
+    # The text itself is not needed again: lines come from the copy made in the one pass over it.
+    (tmp_path / "05-01-2020.csv").unlink()
+    assert lines.count() == 1 and lines._jdf.queryExecution().optimizedPlan().toString().count("Relation [value") == 0
+
+
+def test_files_outside_the_date_range_are_not_read(spark, tables, tmp_path):
+    stored = tables.stored(str(tmp_path / "stored"))
+    want = {tuple(r) for r in us_feed_states(tables).collect()}
+    unreadable = list((tmp_path / "stored/global_reports.parquet").glob("report_month=2020-05-01/*.parquet"))
+    assert unreadable and len(list((tmp_path / "stored/global_reports.parquet").glob("report_month=*"))) == 2
+    for path in unreadable:
+        path.write_bytes(b"made-up garbage")
+    assert us_early_states(stored, DEFAULT).count() == 0
+    february = stored.report_files.filter(F.col("file_path").startswith("global/02-"))
+    assert build_panel(stored.with_files(february), DEFAULT).count() == 2
+    assert {tuple(r) for r in us_feed_states(stored).collect()} == want
+
+
+def test_tables_without_lines_are_stored_with_their_columns(spark, tables, tmp_path):
+    none = replace(tables, us_reports=tables.us_reports.limit(0)).stored(str(tmp_path / "stored"))
+    assert none.us_reports.count() == 0 and us_feed_states(none).count() == 0
 
 
 def test_effects_equal_a_direct_least_squares_fit(spark):
