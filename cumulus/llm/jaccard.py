@@ -8,30 +8,30 @@ Small sets allow few differences; for them each part stands alone. Sets are band
 groups follows the band; a set also signs for the next band where partners of that size exist.
 
 An empty subset says little, so there are some groups to spare: a linked pair agrees on more groups than
-that. If it agrees on empty subsets only, both sets have more of them than there are to spare, and so many in
-common that the first ones of either set, all but the spare number, must meet. Only these are signed, and few
-sets have them.
-
-Equal sets are joined first and continue as one. Sets that share a signature meet under the smallest id among
-them, first with their profiles alone: the numbers of shingles in each of ``PROFILE`` slots. The slots of two
-sets differ by no more than the sets do, which rules out most chance meetings. What is left falls into
-families, and only now texts are sent, compressed, and each once unless its family needs several blocks. Blocks
-have a bounded size, and tasks return only the links that join something new, never all pairs.
+that. A set signs only as many of them as it has empty subsets, most often none. If a pair agrees on empty
+subsets only, both sets have more of them than there are to spare, and so many in common that the first ones
+of either set, all but the spare number, must meet. Only these are signed, and few sets have them.
+
+Equal sets are joined first and continue as one. Sets that share a signature meet under one of them, first
+with their profiles alone: the numbers of shingles in each of ``PROFILE`` slots. The slots of two sets differ
+by no more than the sets do, which rules out most chance meetings. What is left falls into families, and only
+now texts are sent, compressed, and each once unless its family needs several blocks. Blocks have a bounded
+size, and tasks return only the links that join something new, never all pairs.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.llm.arrow import BATCH_ROWS, texts, with_columns
+from cumulus.llm.arrow import texts, with_columns
 from cumulus.llm.components import components
-from cumulus.llm.sketch import repeated_hashes
+from cumulus.llm.meetings import firsts, shared_signatures
 from cumulus.llm.words import mix, run_hashes, word_hashes
 from cumulus.session import shared_dir
 
@@ -50,12 +50,12 @@ def shingle_set(data: bytes | None, shingle: int) -> np.ndarray:
     if not len(words):
         return words
     runs = np.sort(run_hashes(words, min(shingle, len(words))))
-    return runs[_firsts(runs)]
+    return runs[firsts(runs)]
 
 
-def _firsts(ordered: np.ndarray) -> np.ndarray:
-    """Where each distinct value of a sorted, non-empty array starts."""
-    return np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+def _digest(hashes: np.ndarray, seed: int) -> np.uint64:
+    """A number that equal sets share."""
+    return mix(hashes ^ np.uint64(seed)).sum(dtype=np.uint64)
 
 
 def _band_edges(percent: int) -> np.ndarray:
@@ -78,7 +78,7 @@ def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarra
         spare = agreeing // SPARE_SHARE + 2
         groups = agreeing + 1 + spare
         part = ((hashes >> np.uint64(32)) * np.uint64(groups * parts)) >> np.uint64(32)
-        starts = _firsts(part)
+        starts = firsts(part)
         full = part[starts].astype(np.int64)
         sums, counts = np.zeros(groups * parts, np.uint64), np.zeros(groups * parts, np.int64)
         sums[full] = np.add.reduceat(mixed, starts)
@@ -86,9 +86,10 @@ def signatures(hashes: np.ndarray, percent: int, edges: np.ndarray) -> np.ndarra
         if parts > 1:
             sums, counts = (np.ravel(x.reshape(-1, parts).sum(1, dtype=x.dtype)[:, None] - x.reshape(-1, parts)) for x in (sums, counts))
         name = mix(np.arange(groups * parts, dtype=np.uint64) + np.uint64(band << 32))
-        filled = counts > 0
+        empty, filled = np.flatnonzero(counts == 0), np.flatnonzero(counts)
+        filled = filled[filled < (agreeing + 1 + len(empty)) * parts]
         found.append(mix(sums[filled] ^ name[filled]))
-        found.append(mix(name[~filled][: max(int((~filled).sum()) - spare, 0)] + np.uint64(1)))
+        found.append(mix(name[empty[: max(len(empty) - spare, 0)]] + np.uint64(1)))
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
@@ -198,8 +199,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     def measure(batch: pa.RecordBatch) -> Iterator[tuple]:
         for data in texts(batch, "text"):
             found = shingle_set(data, shingle)
-            digest = [int(mix(found ^ np.uint64(seed)).sum(dtype=np.uint64)) for seed in (1, 2)]
-            yield len(found), np.array(digest, np.uint64).view(np.int64), profile(found)
+            yield len(found), np.array([_digest(found, seed) for seed in (1, 2)]).view(np.int64), profile(found)
 
     columns = [("n", pa.int64()), ("digest", pa.list_(pa.int64())), ("profile", pa.binary())]
     sized = rows.mapInArrow(with_columns(["id"], columns, measure), f"id {kind}, n bigint, digest array<bigint>, profile binary").checkpoint()
@@ -207,24 +207,19 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     equal = ["n", F.col("digest")[0].alias("d0"), F.col("digest")[1].alias("d1")]
     real = sized.filter("id is not null and n > 0")
     classes = real.groupBy(*equal).agg(F.min("id").alias("head"), F.first("profile").alias("profile"))
-    # Most signatures occur once. A sketch finds these, so that they are neither kept nor shuffled.
-    def signed(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        return (signatures(shingle_set(data, shingle), percent, edges) for data in texts(batch, "text"))
 
-    sketch = repeated_hashes(rows.select("text"), signed)
-
-    def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for top in range(0, whole.num_rows, BATCH_ROWS):
-                batch = whole.slice(top, BATCH_ROWS)
-                kept = [hashes[sketch.value.repeated(hashes)] for hashes in signed(batch)]
-                ids = batch.column("id").take(pa.array(np.repeat(np.arange(len(kept)), [len(hashes) for hashes in kept])))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(kept).view(np.int64))], ["id", "signature"])
+    # Sets go by half of their first digest, so that copies are one member and ids of any type stay out.
+    def signed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for data in texts(batch, "text"):
+            found = shingle_set(data, shingle)
+            yield int(_digest(found, 1)) >> 32, signatures(found, percent, edges)
 
-    repeated = rows.filter("id is not null").mapInArrow(shared, f"id {kind}, signature bigint")
-    sharing = Window.partitionBy("signature")
-    met = repeated.select("id", F.min("id").over(sharing).alias("hub"), F.max("id").over(sharing).alias("last")).filter("hub != last")
-    members = met.select("hub", "id").distinct().checkpoint()
+    known = classes.select(F.col("head").alias("id"), "n", "profile", F.shiftright("d0", 32).cast("int").alias("member"))
+    expected = real.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    met = shared_signatures(rows.filter("id is not null").select("text"), signed, expected)
+    # Different sets of one number wouldn't be seen to meet, so they always do.
+    alike = known.groupBy("member").count().filter("count > 1").select(F.col("member").alias("hub"), "member")
+    members = met.union(alike).checkpoint()
 
     def by_profile(table: pa.Table) -> list[tuple[int, int]]:
         flat = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8)
@@ -237,9 +232,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
         return ((zlib.compress(data or b"", 1),) for data in texts(batch, "text"))
 
     pair = f"a {kind}, b {kind}"
-    known = classes.select(F.col("head").alias("id"), "n", "profile")
-    # Copies sign like the first of their class, which alone goes on.
-    chances = _block_pairs(members.join(known, "id"), "hub", F.lit(1), BLOCK_PROFILES).groupBy("hub", "x", "y").applyInArrow(_forest(by_profile), pair)
+    chances = _block_pairs(members.join(known, "member"), "hub", F.lit(1), BLOCK_PROFILES).groupBy("hub", "x", "y").applyInArrow(_forest(by_profile), pair)
     stars = components(chances)
     families = stars.select(F.col("a").alias("id"), F.col("b").alias("family")).union(stars.select("b", "b").distinct()).join(known.groupBy("id").agg(F.sum("n").alias("n")), "id")
     tasks = _block_pairs(families, "family", F.col("n"), BLOCK_SHINGLES).drop("n")

@@ -1,12 +1,13 @@
 """Small cases with brute-force answers for the operators on document texts. All texts are made up."""
 
 import random
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cumulus.llm import decontaminate, jaccard, ordinal, passages, pieces, rules
+from cumulus.llm import decontaminate, jaccard, meetings, ordinal, passages, pieces, rules
 from cumulus.llm.boosting import fit_trees
 from cumulus.llm.labelled import labelled_sample
 from cumulus.llm.words import run_hashes, word_hashes
@@ -106,6 +107,24 @@ def test_sets_that_are_just_similar_enough_share_a_signature(percent):
     assert np.mean(signed) < 2
 
 
+def test_shared_signatures_meet_and_take_few_bytes_each():
+    rng = np.random.default_rng(3)
+    signed = [(int(member), rng.integers(0, 1 << 64, 400, np.uint64)) for member in rng.integers(0, 1 << 32, 5000)]
+    shared = {tuple(sorted((signed[i][0], signed[i + 1][0]))) for i in range(0, 5000, 10)}
+    for i in range(0, 5000, 10):
+        signed[i][1][7] = signed[i + 1][1][9]
+    members = np.repeat(np.array([m for m, _ in signed], np.uint32), 400)
+    packed = meetings._pack(np.concatenate([found for _, found in signed]), members, 2)
+    assert sum(len(zlib.compress(row, 1)) for row in packed.column(1).to_pylist()) < 7 * len(members)
+    groups = {}
+    for row in meetings._meetings([packed]):
+        for hub, member in zip(*(np.asarray(column).view(np.uint32).tolist() for column in row.columns)):
+            groups.setdefault(hub, set()).add(member)
+    found = {(hub, member) for hub, group in groups.items() for member in group if hub != member}
+    assert shared <= found and len(found) < len(shared) + 2000
+    assert all(hub == min(group) for hub, group in groups.items())
+
+
 def test_benchmark_passages_are_found_with_edits_and_clean_texts_are_left(spark):
     rng = random.Random(1)
     words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 8))) for _ in range(300)]
