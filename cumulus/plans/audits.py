@@ -17,7 +17,7 @@ from cumulus.operators.increments import cumulative_to_daily
 from cumulus.operators.joins import join_small
 from cumulus.operators.rollup import sum_by_keys
 from cumulus.sources.catalogue import BOM, header_width, layout_check
-from cumulus.sources.reports import scan_global_reports, scan_us_reports, typed_global_lines
+from cumulus.sources.reports import scan_global_reports, scan_us_reports
 from cumulus.sources.tables import FeedTables
 
 
@@ -53,7 +53,7 @@ def duplicate_row_stats(tables: FeedTables) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("_ok"), 1)).alias("valid"))
     )
     kept = (
-        typed_global_lines(tables.report_files, tables.global_reports).select("file_path")
+        scan_global_reports(tables.report_files, tables.global_reports).select("file_path")
         .unionByName(scan_us_reports(tables.report_files, tables.us_reports).select("file_path"))
         .groupBy("file_path")
         .agg(F.count(F.lit(1)).alias("kept"))

@@ -11,7 +11,7 @@ from cumulus.operators.stats import correlation_cells, correlation_matrix_wide
 from cumulus.plans.audits import late_file_report
 from cumulus.plans.merge import files_of_dates
 from cumulus.session import fresh_dir
-from cumulus.sources import sinks
+from cumulus.sources import reports, sinks
 from cumulus.sources.csv_folders import write_dated_csv
 from cumulus.sources.reports import quarantined_lines, report_lines
 
@@ -75,3 +75,17 @@ def test_csv_exports_keep_names_exactly(spark):
     write_dated_csv(rows, dated)
     back = spark.read.schema("name string, n int").options(header="true", quote='"', escape='"', multiLine="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(f"{dated}/*")
     assert {tuple(r) for r in back.collect()} == set(zip(names, range(6)))
+
+
+def test_repeats_are_told_apart_by_every_column_but_short_rows_are_shuffled(spark):
+    files = spark.createDataFrame([("d/03-01-2020.csv", "global", "a,b,c,d,e,f", None)], "file_path string, feed string, header string, published_at timestamp_ntz")
+    kinds = {"fips": "bigint", "lat": "double", "long_": "double", "incident_rate": "double", "case_fatality_ratio": "double"}
+    columns = ["file_path", *reports.GLOBAL_LINE_COLUMNS]
+    schema = ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns)
+    base = {"file_path": "d/03-01-2020.csv", "country_region": "X", "confirmed": "1", "active": "2", "lat": 0.0}
+    changes = [{}, {"lat": -0.0}, {"active": "2.0"}, {"admin2": ""}, {"last_update": ""}, {"combined_key": "a"}, {"long_": 0.0}]
+    lines = spark.createDataFrame([tuple((base | change).get(c) for c in columns) for change in changes], schema)
+    scan = reports.scan_global_reports(files, lines)
+    assert scan.count() == 5  # the first three are one line
+    shuffled = [row for row in scan._jdf.queryExecution().optimizedPlan().toString().split("\n") if "Aggregate" in row]
+    assert shuffled and not any("combined_key" in row.split("],")[0] for row in shuffled)
