@@ -125,7 +125,8 @@ def sorted_lines(tables: FeedTables, cfg: PanelConfig, folder: str) -> tuple[Fee
     kept, aside = {"report_files": spark.read.parquet(f"{folder}/report_files")}, {}
     for name, countries in wanted.items():
         lines = getattr(tables, name).withColumn("valid", valid_counts())
-        lines.filter(~F.col("valid") | F.col("country_region").isin(countries)).write.partitionBy("valid").parquet(f"{folder}/{name}")
+        # One folder for all: a write by values of ``valid`` would sort whole lines in memory first.
+        lines.filter(~F.col("valid") | F.col("country_region").isin(countries)).write.parquet(f"{folder}/{name}")
         stored = spark.read.schema(lines.schema).parquet(f"{folder}/{name}")
         kept[name], aside[name] = (stored.filter(F.col("valid") == ok).drop("valid") for ok in (True, False))
     return replace(tables, **kept), quarantined_lines(report_lines(kept["report_files"], **aside))

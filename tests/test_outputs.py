@@ -165,3 +165,9 @@ def test_panel_and_quarantine_come_from_one_read_of_each_feed(spark, data_dir, t
     assert rows_of(quarantine) == rows_of(R.quarantined_lines(R.report_lines(t.report_files, t.global_reports, t.us_reports)))
     for df in (build_panel(tables, DEFAULT), quarantine):
         assert all(str(tmp_path) in f for f in df.inputFiles())
+
+
+def test_lines_are_stored_without_sorting_them(spark, data_dir, tmp_path):
+    # Spark sorts the rows of each task before it writes them to folders by value.
+    sorted_lines(FeedTables.load(spark, data_dir), DEFAULT, str(tmp_path / "lines"))
+    assert not list(tmp_path.rglob("valid=*"))
