@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import re
 
 import numpy as np
 import pytest
@@ -171,3 +172,22 @@ def test_lines_are_stored_without_sorting_them(spark, data_dir, tmp_path):
     # Spark sorts the rows of each task before it writes them to folders by value.
     sorted_lines(FeedTables.load(spark, data_dir), DEFAULT, str(tmp_path / "lines"))
     assert not list(tmp_path.rglob("valid=*"))
+
+
+def test_code_that_reads_lines_is_short_enough_to_be_compiled(spark, data_dir, capsys):
+    # The JVM interprets methods of more than 8000 bytes, which is many times slower.
+    t = FeedTables.load(spark, data_dir)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        build_panel(t, DEFAULT).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
+def test_only_lines_with_unreadable_counts_are_split_into_their_fields(spark, data_dir):
+    t = FeedTables.load(spark, data_dir)
+    plan = _plan(R.quarantined_lines(t.global_reports))
+    assert "try_cast" in plan[plan.index("Generate explode"):]
